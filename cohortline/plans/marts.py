@@ -163,3 +163,50 @@ SELECT race,
     AS child_percentage
 FROM enriched GROUP BY race
 """
+
+_LISTING_PARTS = [
+    ("dmart_income_avg", MART_INCOME_AVG_SQL, "average_income"),
+    ("dmart_hrs_work_avg", MART_HRS_WORK_AVG_SQL, "average_hours"),
+    ("dmart_commute_stress_score_avg", MART_COMMUTE_STRESS_AVG_SQL, "average_commute_stress"),
+    ("dmart_employment_stress_score_avg", MART_EMPLOYMENT_STRESS_AVG_SQL, "average_employment_stress"),
+]
+
+
+def _body(sql: str) -> str:
+    """The final SELECT of a mart's SQL, without the shared CTE."""
+    return sql[len(ENRICHED_CTE):]
+
+
+SORT_MARTS_SQL = (
+    ENRICHED_CTE
+    + " UNION ALL ".join(
+        f"SELECT '{name}' AS mart, gender, edu, race, age_group, {metric} AS metric FROM ({_body(sql)})"
+        for name, sql, metric in _LISTING_PARTS
+    )
+    + " UNION ALL SELECT 'dmart_children_pct_by_race', NULL, NULL, race, NULL, child_percentage FROM ("
+    + _body(MART_CHILDREN_PCT_BY_RACE_SQL)
+    + ")"
+)
+
+COHORT_PROFILE_SQL = ENRICHED_CTE + f"""
+SELECT gender, edu, race, age_group,
+  count(*) AS respondents,
+  count(*) FILTER (WHERE paid_worker) AS paid_workers,
+  count(*) FILTER (WHERE paid_worker AND time_to_work > 0) AS paid_commuters,
+  CAST(round(CAST(avg(income) FILTER (WHERE paid_worker) AS DECIMAL(38,9)), 0) AS DOUBLE) AS average_income,
+  CAST(round(CAST(avg(hrs_work) FILTER (WHERE paid_worker) AS DECIMAL(38,9)), 1) AS DOUBLE) AS average_hours,
+  CAST(round(CAST(avg({COMMUTE_STRESS_SQL_EXPR}) FILTER (WHERE paid_worker AND time_to_work > 0)
+       AS DECIMAL(38,9)), 2) AS DOUBLE) AS average_commute_stress,
+  CAST(round(CAST(avg({EMPLOYMENT_STRESS_SQL_EXPR}) FILTER (WHERE paid_worker AND time_to_work > 0)
+       AS DECIMAL(38,9)), 2) AS DOUBLE) AS average_employment_stress
+FROM enriched GROUP BY gender, edu, race, age_group
+"""
+
+BUILD_MARTS_SQL = (
+    ENRICHED_CTE
+    + "SELECT 'int_population_enriched' AS table_name, count(*) AS row_count FROM enriched"
+    + "".join(
+        f" UNION ALL SELECT '{name}', count(*) FROM ({_body(sql)})"
+        for name, sql, _ in _LISTING_PARTS + [("dmart_children_pct_by_race", MART_CHILDREN_PCT_BY_RACE_SQL, "")]
+    )
+)

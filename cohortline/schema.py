@@ -136,3 +136,23 @@ MART_TABLES = {
 FACT_TABLE = "fact_population"
 QUARANTINE_TABLE = "quarantine"
 CLEAN_VIEW = "survey_cleaned"
+
+# Declared schema of raw survey rows, used when they are read as a stream.
+RAW_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+    ]
+    + [T.StructField(c, T.StringType()) for c in RAW_ANSWER_COLUMNS]
+)
+
+LOAD_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("stage", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("logged_at", T.TimestampNTZType()),
+    ]
+)
