@@ -49,13 +49,14 @@ def ingest(
     raw: DataFrame,
     folder: str,
     warehouse: Warehouse,
-    bronze_cap: int | None = 100,
+    bronze_cap: int | None = None,
     run_time=None,
     view_name: str | None = CLEAN_VIEW,
 ) -> IngestResult:
     """Load raw rows into the clean respondent table, with every side output.
 
-    1. Land the raw rows as headed CSV files of at most ``bronze_cap`` rows.
+    1. Land the raw rows as headed CSV files (of at most ``bronze_cap`` rows
+       if given; by default one file per task, which suits large loads).
     2. Write rows breaking a type rule, with the rule, to the quarantine table.
     3. Clean the valid rows and stage them as Parquet with their source file.
     4. Deduplicate the employed from the staged copy and write the clean table.
