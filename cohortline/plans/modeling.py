@@ -1,19 +1,24 @@
-"""Learned jobs with Spark ML: respondent segments and income imputation.
-
-Both fit distributed estimators (k-means with k-means|| seeding, gradient
-boosted trees) over the clean table; feature preparation is Spark ML
-transformers, so rows never leave the executors.
+"""Learned jobs: respondent segments and income imputation.
+
+Segments come from Spark ML's distributed k-means (k-means|| seeding) on
+standardized measures. Missing incomes are filled by cell-median
+imputation, the survey practice of taking the median income of similar
+reporting respondents, backing off to coarser cells where a cell is thin;
+incomes are heavy-tailed and often zero, which this handles better than a
+mean-fitting regression. Rows never leave the executors.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortline.operators.joins import join_small, materialize
 from cohortline.plans.common import clean_table
 from cohortline.schema import CLEAN_COLUMNS
 
@@ -50,44 +55,80 @@ def respondent_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmented
 
 
-INCOME_CATEGORIES = ["employment", "race", "gender", "lang", "edu", "birth_qrtr"]
-INCOME_NUMERIC = ["hrs_work", "time_to_work"]
-INCOME_FLAGS = ["citizen", "married", "disability"]
+# Answer cells for income, finest first; a row takes the median income of the
+# finest cell that holds enough reporting respondents.
+INCOME_CELLS = [
+    ["employment", "edu", "gender", "_age_band", "_hours_band"],
+    ["employment", "edu", "_age_band", "_hours_band"],
+    ["employment", "_age_band", "_hours_band"],
+    ["employment", "_hours_band"],
+    ["employment"],
+    [],
+]
+HOURS_BANDS = [(1, "none"), (20, "short"), (35, "part"), (45, "full"), (60, "long")]
 
 
-def income_pipeline(seed: int = 11, max_iter: int = 30) -> Pipeline:
-    """Features from the other answers and a gradient-boosted regression of income."""
-    idx = [f"_{c}_i" for c in INCOME_CATEGORIES]
-    hot = [f"_{c}_v" for c in INCOME_CATEGORIES]
-    num = [f"_{c}_f" for c in INCOME_NUMERIC]
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCols=INCOME_CATEGORIES, outputCols=idx, handleInvalid="keep"),
-            OneHotEncoder(inputCols=idx, outputCols=hot, handleInvalid="keep"),
-            Imputer(inputCols=INCOME_NUMERIC, outputCols=num, strategy="median"),
-            VectorAssembler(inputCols=num + ["_age_d"] + [f"_{c}_d" for c in INCOME_FLAGS] + hot, outputCol="_features"),
-            GBTRegressor(featuresCol="_features", labelCol="income", predictionCol="_predicted",
-                         maxIter=max_iter, maxDepth=5, seed=seed),
-        ]
-    )
+@dataclass
+class IncomeModel:
+    """Median income per answer cell at every level, learned from reporting rows."""
+
+    levels: list[DataFrame]
+    min_rows: int
 
 
-def prepare_income_features(clean: DataFrame) -> DataFrame:
-    """Numeric helper columns the income pipeline expects (age and flags as doubles)."""
-    cols = {"_age_d": F.col("age").cast("double")}
-    cols.update({f"_{c}_d": F.col(c).cast("double") for c in INCOME_FLAGS})
-    return clean.withColumns(cols)
+def income_cells(df: DataFrame) -> DataFrame:
+    """Helper columns defining the cells: age group and a band of weekly hours."""
+    from cohortline.functions.banding import age_group, band
 
+    hours = band(F.col("hrs_work"), HOURS_BANDS, "very long")
+    return df.withColumns(
+        {"_age_band": age_group(F.col("age")), "_hours_band": F.coalesce(hours, F.lit("unknown"))}
+    )
 
-def fit_income_model(clean: DataFrame, seed: int = 11) -> PipelineModel:
-    """Fit the income model on rows that report an income."""
-    known = prepare_income_features(clean).where(F.col("income").isNotNull())
-    return income_pipeline(seed).fit(known)
+
+def fit_income_model(clean: DataFrame, min_rows: int = 30, accuracy: int = 10000) -> IncomeModel:
+    """Median income of reporting respondents per cell, for every cell level.
+
+    Each level is one grouped aggregate with mergeable quantile sketches, so
+    a cell holding a third of all rows costs one sketch per task; the
+    results hold one row per cell, bounded by the answer vocabularies.
+    """
+    known = income_cells(clean).where(F.col("income").isNotNull())
+    levels = []
+    for i, keys in enumerate(INCOME_CELLS):
+        grouped = known.groupBy(*keys) if keys else known.groupBy()
+        cells = grouped.agg(
+            F.percentile_approx("income", 0.5, accuracy).alias(f"_median_{i}"),
+            F.count(F.lit(1)).alias(f"_rows_{i}"),
+        ).where(F.col(f"_rows_{i}") >= (min_rows if keys else 1))
+        levels.append(materialize(cells))
+    return IncomeModel(levels=levels, min_rows=min_rows)
+
+
+def predict_income(model: IncomeModel, rows: DataFrame) -> DataFrame:
+    """Rows with ``_predicted``: the median of the finest qualifying cell.
+
+    The cell tables are small and checked: each is broadcast when its row
+    count allows, so scoring is a map-side pass over the rows.
+    """
+    out = income_cells(rows)
+    for i, (keys, cells) in enumerate(zip(INCOME_CELLS, model.levels)):
+        if keys:
+            renamed = cells.select(*[F.col(k).alias(f"_k{i}_{k}") for k in keys], f"_median_{i}")
+            cond = [out[k].eqNullSafe(renamed[f"_k{i}_{k}"]) for k in keys]
+            out = join_small(out, renamed, cond, "left").drop(*[f"_k{i}_{k}" for k in keys])
+        else:
+            overall = cells.first()
+            out = out.withColumn(f"_median_{i}", F.lit(overall[0] if overall else None).cast("double"))
+    medians = [F.col(f"_median_{i}") for i in range(len(INCOME_CELLS))]
+    return out.withColumn("_predicted", F.coalesce(*medians)).drop(
+        "_age_band", "_hours_band", *[f"_median_{i}" for i in range(len(INCOME_CELLS))]
+    )
 
 
-def impute_income(clean: DataFrame, model: PipelineModel) -> DataFrame:
+def impute_income(clean: DataFrame, model: IncomeModel) -> DataFrame:
     """The clean rows with missing incomes filled by the model; a flag marks filled rows."""
-    scored = model.transform(prepare_income_features(clean))
+    scored = predict_income(model, clean)
     return scored.select(
         *[c for c in CLEAN_COLUMNS if c != "income"],
         F.coalesce(F.col("income"), F.col("_predicted")).alias("income"),
