@@ -94,13 +94,22 @@ def percent_rank_by_histogram(
     )
 
 
+def population_banded(clean: DataFrame) -> DataFrame:
+    """The clean table with age group, paid-worker flag and income band.
+
+    This is everything the marts read; leaving out the hours percentile keeps
+    its rank table and join out of their plans.
+    """
+    return clean.transform(add_age_group).transform(add_paid_worker).transform(add_income_category)
+
+
 def population_enriched(clean: DataFrame, percentile: str = "histogram") -> DataFrame:
     """The clean table with age group, paid-worker flag, income band and hours percentile.
 
     The percentile ranks hours within (gender, employment) over all clean
     rows; it must be computed before any filter, since filtering changes n.
     """
-    banded = clean.transform(add_age_group).transform(add_paid_worker).transform(add_income_category)
+    banded = population_banded(clean)
     if percentile == "window":
         ranked = percent_rank_window(banded, ["gender", "employment"], "hrs_work", "hrs_work_percentile")
     else:

@@ -81,6 +81,17 @@ MART_ORDER = {
 }
 
 
+def sort_by_income(enriched: DataFrame) -> DataFrame:
+    """Order rows by income, highest first, nulls last, as the enriched table is published.
+
+    A global sort range-partitions on its keys, and a range cannot split
+    equal keys: if a third of the rows share one income (null, say), one
+    task would sort them all. A row hash as a second key lets the sampled
+    range bounds cut through such a run; the order by income is unchanged.
+    """
+    return enriched.orderBy(F.desc_nulls_last("income"), F.xxhash64(*enriched.columns))
+
+
 def sort_mart(mart: DataFrame, table: str) -> DataFrame:
     """Order a mart by its metric as it is published (group keys break ties)."""
     metric, ascending = MART_ORDER[table]

@@ -68,20 +68,20 @@ def filter_paid_commuters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commute_stress_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commute stress of every enriched row (not rounded)."""
-    scored = marts.add_commute_stress(population_enriched(spark, data_dir))
+    scored = marts.add_commute_stress(enrich.population_banded(clean_table(spark, data_dir)))
     return scored.select("time_to_work", "hrs_work", "age_group", "commute_stress")
 
 
 def employment_stress_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employment stress of every enriched row (not rounded)."""
-    scored = marts.add_employment_stress(population_enriched(spark, data_dir))
+    scored = marts.add_employment_stress(enrich.population_banded(clean_table(spark, data_dir)))
     return scored.select("income", "hrs_work", "age_group", "employment_stress")
 
 
 def sql_score_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both scores called by name from SQL over the enriched table."""
     register_score_functions(spark)
-    population_enriched(spark, data_dir).createOrReplaceTempView("population_enriched")
+    enrich.population_banded(clean_table(spark, data_dir)).createOrReplaceTempView("population_enriched")
     return spark.sql(
         "SELECT income, hrs_work, time_to_work, age_group, "
         "commute_stress_score(time_to_work, hrs_work, age_group) AS commute_stress, "

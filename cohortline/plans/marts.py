@@ -18,43 +18,42 @@ from cohortline.sources.tables import Warehouse
 
 def mart_income_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean income of paid workers per cohort, 0 decimals, ascending."""
-    enriched = enrich.population_enriched(clean_table(spark, data_dir))
+    enriched = enrich.population_banded(clean_table(spark, data_dir))
     return mart_ops.sort_mart(mart_ops.mart_income_avg(enriched), "dmart_income_avg")
 
 
 def mart_hrs_work_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean weekly hours of paid workers per cohort, 1 decimal, descending."""
-    enriched = enrich.population_enriched(clean_table(spark, data_dir))
+    enriched = enrich.population_banded(clean_table(spark, data_dir))
     return mart_ops.sort_mart(mart_ops.mart_hrs_work_avg(enriched), "dmart_hrs_work_avg")
 
 
 def mart_commute_stress_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean commute stress of paid commuters per cohort, 2 decimals, descending."""
-    enriched = enrich.population_enriched(clean_table(spark, data_dir))
+    enriched = enrich.population_banded(clean_table(spark, data_dir))
     return mart_ops.sort_mart(mart_ops.mart_commute_stress_avg(enriched), "dmart_commute_stress_score_avg")
 
 
 def mart_employment_stress_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean employment stress of paid commuters per cohort, 2 decimals, descending."""
-    enriched = enrich.population_enriched(clean_table(spark, data_dir))
+    enriched = enrich.population_banded(clean_table(spark, data_dir))
     return mart_ops.sort_mart(mart_ops.mart_employment_stress_avg(enriched), "dmart_employment_stress_score_avg")
 
 
 def mart_children_pct_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of children among all respondents per race, 2 decimals, descending."""
-    enriched = enrich.population_enriched(clean_table(spark, data_dir))
+    enriched = enrich.population_banded(clean_table(spark, data_dir))
     return mart_ops.sort_mart(mart_ops.mart_children_pct_by_race(enriched), "dmart_children_pct_by_race")
 
 
 def sort_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched table ordered by income, highest first, nulls last."""
-    enriched = enrich.population_enriched(clean_table(spark, data_dir))
-    return enriched.orderBy(F.desc_nulls_last("income"))
+    return mart_ops.sort_by_income(enrich.population_enriched(clean_table(spark, data_dir)))
 
 
 def cohort_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cohort: counts of respondents, paid workers, paid commuters and the four means."""
-    return mart_ops.cohort_profile(enrich.population_enriched(clean_table(spark, data_dir)))
+    return mart_ops.cohort_profile(enrich.population_banded(clean_table(spark, data_dir)))
 
 
 def cohort_summary(enriched: DataFrame) -> DataFrame:
@@ -103,7 +102,7 @@ def marts_from_summary(summary: DataFrame) -> dict[str, DataFrame]:
 
 def sort_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five marts as one listing in their published orders."""
-    enriched = enrich.population_enriched(clean_table(spark, data_dir))
+    enriched = enrich.population_banded(clean_table(spark, data_dir))
     summary = materialize(cohort_summary(enriched))
     return mart_ops.marts_listing(marts_from_summary(summary))
 
@@ -116,7 +115,7 @@ def publish_marts(enriched: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     columns they need.
     """
     spark = enriched.sparkSession
-    counts = {ENRICHED_TABLE: warehouse.write(enriched.orderBy(F.desc_nulls_last("income")), ENRICHED_TABLE)}
+    counts = {ENRICHED_TABLE: warehouse.write(mart_ops.sort_by_income(enriched), ENRICHED_TABLE)}
     written = warehouse.read(spark, ENRICHED_TABLE)
     summary = materialize(cohort_summary(written))
     for table, mart in marts_from_summary(summary).items():

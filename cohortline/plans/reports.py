@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.missing import is_missing
 from cohortline.operators import cleaning, profiling
-from cohortline.operators.enrich import population_enriched
+from cohortline.operators.enrich import population_banded
 from cohortline.operators.joins import join_small, materialize
 from cohortline.operators.marts import paid_workers
 from cohortline.plans.common import CLEANED_ROWS_CTE, clean_rows, load, survey_rows
@@ -155,7 +155,7 @@ def approx_distinct_profiles_per_source(spark: SparkSession, data_dir: str) -> D
 
 def approx_income_quantiles_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cohort of paid workers: count, approximate median and 90th-percentile income."""
-    workers = paid_workers(population_enriched(clean_rows(survey_rows(spark, data_dir))))
+    workers = paid_workers(population_banded(clean_rows(survey_rows(spark, data_dir))))
     out = profiling.approx_quantiles(workers, COHORT, "income", [0.5, 0.9], ["median_income", "p90_income"])
     return out.withColumnRenamed("_n", "paid_workers")
 
