@@ -140,3 +140,37 @@ def income_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table with every missing income filled by a model learned from the rest."""
     clean = clean_table(spark, data_dir)
     return impute_income(clean, fit_income_model(clean))
+
+
+def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per respondent segment: its size and the median of each clustering measure.
+
+    Medians come from mergeable quantile sketches per segment, so a segment
+    holding most respondents costs one sketch per task.
+    """
+    segmented, _ = assign_segments(clean_table(spark, data_dir))
+    return segmented.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("respondents"),
+        *[F.percentile_approx(c, 0.5, 10000).cast("double").alias(f"median_{c}") for c in SEGMENT_FEATURES],
+    )
+
+
+def imputed_income_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paid-worker income mart over the table with missing incomes filled.
+
+    Compared with the plain mart, it shows how much respondents without a
+    reported income would move each cohort's mean; ``imputed_workers``
+    counts the paid workers whose income was filled.
+    """
+    from cohortline.functions.rounding import round_half_up
+    from cohortline.operators.enrich import population_banded
+    from cohortline.operators.marts import paid_workers, sort_mart
+
+    clean = clean_table(spark, data_dir)
+    filled = impute_income(clean, fit_income_model(clean))
+    workers = paid_workers(population_banded(filled))
+    mart = workers.groupBy("gender", "edu", "race", "age_group").agg(
+        round_half_up(F.avg("income"), 0).alias("average_income"),
+        F.count_if("income_imputed").alias("imputed_workers"),
+    )
+    return sort_mart(mart, "dmart_income_avg")

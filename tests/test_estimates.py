@@ -90,3 +90,22 @@ def test_income_model_beats_the_mean_on_held_out_rows(spark, clean):
     filled = modeling.impute_income(clean, model)
     assert filled.where(F.col("income").isNull()).count() == 0
     assert filled.where("income_imputed").count() == clean.where(F.col("income").isNull()).count()
+
+
+def test_segment_profile_covers_every_respondent(spark, small_dir, clean):
+    profile = modeling.segment_profile(spark, small_dir).collect()
+    assert sum(r.respondents for r in profile) == clean.count()
+    assert len(profile) <= 6
+
+
+def test_imputed_mart_agrees_where_nothing_was_filled(spark, small_dir, clean):
+    from cohortline.operators.marts import mart_income_avg
+
+    imputed = {tuple(r[:4]): (r.average_income, r.imputed_workers)
+               for r in modeling.imputed_income_mart(spark, small_dir).collect()}
+    plain = {tuple(r[:4]): r.average_income
+             for r in mart_income_avg(population_enriched(clean)).collect()}
+    for cohort, (avg, filled) in imputed.items():
+        if filled == 0:
+            assert plain[cohort] == avg
+    assert set(plain) <= set(imputed)
