@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from cohortline.functions.scores import register_score_functions
 from cohortline.operators import enrich, marts
 from cohortline.plans.common import CLEANED_ROWS_CTE, clean_table
-from cohortline.schema import CLEAN_COLUMNS
+from cohortline.schema import CLEAN_COLUMNS, ENRICHED_TABLE
+from cohortline.session import run_folder
+from cohortline.sources.tables import Warehouse
 
 
 def age_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +54,13 @@ def approx_hrs_work_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def population_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table with age group, paid-worker flag, income band and hours percentile."""
-    return enrich.population_enriched(clean_table(spark, data_dir))
+    """The clean table with age group, paid-worker flag, income band and hours percentile.
+
+    Written as table ``int_population_enriched`` (replacing it) and read back.
+    """
+    warehouse = Warehouse(root=run_folder(spark, "enriched"))
+    warehouse.write(enrich.population_enriched(clean_table(spark, data_dir)), ENRICHED_TABLE)
+    return warehouse.read(spark, ENRICHED_TABLE)
 
 
 def filter_paid_workers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ def ingest(
        if given; by default one file per task, which suits large loads).
     2. Write rows breaking a type rule, with the rule, to the quarantine table.
     3. Clean the valid rows and stage them as Parquet with their source file.
-    4. Deduplicate the employed from the staged copy and write the clean table.
+    4. Deduplicate the employed from the staged copy, write the clean table
+       and a one-row audit (rows before, removed, remaining).
     5. Publish the clean table as a persisted view for SQL users.
 
     Each step is one distributed job writing durable files; nothing passes
@@ -81,6 +82,11 @@ def ingest(
     deduped.observe(kept, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(clean_path)
     counts["rows_remaining"] = int(kept.get["rows"])
     counts["rows_removed"] = counts["rows_before_dedup"] - counts["rows_remaining"]
+    audit = raw.sparkSession.createDataFrame(
+        [(counts["rows_before_dedup"], counts["rows_removed"], counts["rows_remaining"])],
+        "rows_before bigint, rows_removed bigint, rows_remaining bigint",
+    )
+    warehouse.write(audit, "dedup_audit")
 
     clean = raw.sparkSession.read.parquet(clean_path)
     if view_name:
