@@ -10,12 +10,21 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by a reliable checkpoint into the session's checkpoint folder.
-
-    The data then survives executor loss and later jobs read it instead of
-    recomputing the plan; range bounds and ids computed from it stay stable.
+    """Cut lineage by writing ``df`` as Parquet under the session's checkpoint folder.
+
+    The copy lives in the shared folder named by ``spark.checkpoint.dir``, so
+    it survives executor loss; later jobs read it instead of recomputing the
+    plan, and reading the same files gives the same partitions every time,
+    which keeps ids and offsets computed from it stable. Parquet is used
+    rather than an RDD checkpoint because it is columnar, compressed and
+    much faster to write and read for wide tables.
     """
-    return df.checkpoint(eager=True)
+    from cohortline.session import run_folder
+
+    spark = df.sparkSession
+    path = run_folder(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def join_small(

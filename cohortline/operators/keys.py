@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortline.operators.joins import materialize
 
 
-def with_sequential_ids(df: DataFrame, column: str = "id", start: int = 1) -> DataFrame:
+def with_sequential_ids(df: DataFrame, column: str = "id", start: int = 1, fixed: bool = False) -> DataFrame:
     """Add ``column`` holding exactly ``start .. start + n - 1``, each once.
 
     The rows are checkpointed first, so partition contents are fixed and a
@@ -16,9 +16,11 @@ def with_sequential_ids(df: DataFrame, column: str = "id", start: int = 1) -> Da
     its partition's offset (a running sum over one count per partition, a
     table bounded by the partition count and safe to broadcast) plus its
     position inside the partition. Nothing but those counts leaves the tasks.
+    Pass ``fixed=True`` when ``df`` is already a checkpoint (or a narrow
+    projection of one), to skip the extra copy.
     """
-    fixed = materialize(df)
-    tagged = fixed.select(
+    rows = df if fixed else materialize(df)
+    tagged = rows.select(
         "*",
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mid"),

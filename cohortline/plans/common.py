@@ -39,8 +39,20 @@ def clean_rows(raw: DataFrame) -> DataFrame:
     return dedup_employed(cleaned_rows(raw), CLEAN_COLUMNS + ["interview_note"]).select(*CLEAN_COLUMNS)
 
 
-def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_rows(survey_rows(spark, data_dir))
+def clean_table(spark: SparkSession, data_dir: str, durable: bool = False) -> DataFrame:
+    """The clean respondent table derived from the raw rows.
+
+    With ``durable`` the table is written once under the checkpoint folder
+    and read from there, for jobs that read it more than once (a rank table
+    and its join, dimension values and lookups); otherwise it stays a lazy
+    plan that Spark fuses into the job.
+    """
+    clean = clean_rows(survey_rows(spark, data_dir))
+    if durable:
+        from cohortline.operators.joins import materialize
+
+        clean = materialize(clean)
+    return clean
 
 
 def now() -> datetime:

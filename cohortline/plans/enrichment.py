@@ -31,14 +31,15 @@ def income_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def hrs_work_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent rank of weekly hours within (gender, employment), 2 decimals."""
     return enrich.percent_rank_by_histogram(
-        clean_table(spark, data_dir), ["gender", "employment"], "hrs_work", "hrs_work_percentile"
+        clean_table(spark, data_dir, durable=True), ["gender", "employment"], "hrs_work", "hrs_work_percentile"
     )
 
 
 def commute_time_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent rank of commute time within (gender, employment), 2 decimals."""
     return enrich.percent_rank_by_histogram(
-        clean_table(spark, data_dir), ["gender", "employment"], "time_to_work", "commute_time_percentile"
+        clean_table(spark, data_dir, durable=True), ["gender", "employment"], "time_to_work",
+        "commute_time_percentile",
     )
 
 
@@ -49,7 +50,8 @@ def approx_hrs_work_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     the per-partition window never sees individual rows.
     """
     return enrich.percent_rank_by_histogram(
-        clean_table(spark, data_dir), ["gender", "employment"], "hrs_work", "hrs_work_percentile", places=None
+        clean_table(spark, data_dir, durable=True), ["gender", "employment"], "hrs_work", "hrs_work_percentile",
+        places=None,
     )
 
 
@@ -59,7 +61,7 @@ def population_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     Written as table ``int_population_enriched`` (replacing it) and read back.
     """
     warehouse = Warehouse(root=run_folder(spark, "enriched"))
-    warehouse.write(enrich.population_enriched(clean_table(spark, data_dir)), ENRICHED_TABLE)
+    warehouse.write(enrich.population_enriched(clean_table(spark, data_dir, durable=True)), ENRICHED_TABLE)
     return warehouse.read(spark, ENRICHED_TABLE)
 
 

@@ -57,7 +57,8 @@ def mart_children_pct_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched table ordered by income, highest first, nulls last."""
     warehouse = Warehouse(root=run_folder(spark, "enriched"))
-    warehouse.write(mart_ops.sort_by_income(enrich.population_enriched(clean_table(spark, data_dir))), ENRICHED_TABLE)
+    enriched = enrich.population_enriched(clean_table(spark, data_dir, durable=True))
+    warehouse.write(mart_ops.sort_by_income(enriched), ENRICHED_TABLE)
     return mart_ops.sort_by_income(warehouse.read(spark, ENRICHED_TABLE))
 
 
@@ -141,7 +142,7 @@ def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the enriched table and the five marts; rows written per table."""
     warehouse = Warehouse(root=run_folder(spark, "marts"))
-    enriched = enrich.population_enriched(clean_table(spark, data_dir))
+    enriched = enrich.population_enriched(clean_table(spark, data_dir, durable=True))
     return counts_frame(spark, publish_marts(enriched, warehouse))
 
 

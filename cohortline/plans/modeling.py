@@ -51,7 +51,7 @@ def assign_segments(clean: DataFrame, k: int = 6, seed: int = 7) -> tuple[DataFr
 
 def respondent_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean respondents grouped into six segments by hours, income, commute and age."""
-    segmented, _ = assign_segments(clean_table(spark, data_dir))
+    segmented, _ = assign_segments(clean_table(spark, data_dir, durable=True))
     return segmented
 
 
@@ -138,7 +138,7 @@ def impute_income(clean: DataFrame, model: IncomeModel) -> DataFrame:
 
 def income_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table with every missing income filled by a model learned from the rest."""
-    clean = clean_table(spark, data_dir)
+    clean = clean_table(spark, data_dir, durable=True)
     return impute_income(clean, fit_income_model(clean))
 
 
@@ -148,7 +148,7 @@ def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     Medians come from mergeable quantile sketches per segment, so a segment
     holding most respondents costs one sketch per task.
     """
-    segmented, _ = assign_segments(clean_table(spark, data_dir))
+    segmented, _ = assign_segments(clean_table(spark, data_dir, durable=True))
     return segmented.groupBy("segment").agg(
         F.count(F.lit(1)).alias("respondents"),
         *[F.percentile_approx(c, 0.5, 10000).cast("double").alias(f"median_{c}") for c in SEGMENT_FEATURES],
@@ -166,7 +166,7 @@ def imputed_income_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     from cohortline.operators.enrich import population_banded
     from cohortline.operators.marts import paid_workers, sort_mart
 
-    clean = clean_table(spark, data_dir)
+    clean = clean_table(spark, data_dir, durable=True)
     filled = impute_income(clean, fit_income_model(clean))
     workers = paid_workers(population_banded(filled))
     mart = workers.groupBy("gender", "edu", "race", "age_group").agg(

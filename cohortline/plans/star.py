@@ -65,7 +65,7 @@ def build_star(clean: DataFrame, warehouse: Warehouse | None, run_time) -> StarR
         "income", "hrs_work", F.col("age").cast("int").alias("age"),
         "time_to_work", "citizen", "married", "disability",
     )
-    fact = star.stamp_load_time(with_sequential_ids(facts), run_time)
+    fact = star.stamp_load_time(with_sequential_ids(facts, fixed=True), run_time)
     counts = {}
     if warehouse is not None:
         for dimension, _ in DIMENSIONS:
@@ -111,7 +111,7 @@ def dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows with category text replaced by dimension keys."""
-    clean = clean_table(spark, data_dir)
+    clean = clean_table(spark, data_dir, durable=True)
     keys = materialize(star.dimension_keys(star.dimension_values(clean)))
     return star.fact_rows(clean, keys)
 
@@ -127,9 +127,13 @@ def fact_load_stamp(spark: SparkSession, data_dir: str, run_time=None) -> DataFr
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, run_time=None) -> DataFrame:
-    """Six dimensions and the fact table, checked and written; returns the fact."""
+    """Six dimensions and the fact table, checked and written; returns the fact.
+
+    The clean rows are derived once and checkpointed, since both the
+    dimension values and the lookups read them.
+    """
     warehouse = Warehouse(root=run_folder(spark, "star"))
-    return build_star(clean_table(spark, data_dir), warehouse, run_time or now()).fact
+    return build_star(clean_table(spark, data_dir, durable=True), warehouse, run_time or now()).fact
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +149,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact joined back to its dimensions: the clean rows again."""
     warehouse = Warehouse(root=run_folder(spark, "star"))
-    result = build_star(clean_table(spark, data_dir), warehouse, now())
+    result = build_star(clean_table(spark, data_dir, durable=True), warehouse, now())
     dims = read_dimensions(spark, warehouse)
     return star.restore_from_star(result.fact, dims)
 
@@ -153,7 +157,7 @@ def star_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def marts_from_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The income mart computed from the star schema as a database user would."""
     warehouse = Warehouse(root=run_folder(spark, "star"))
-    result = build_star(clean_table(spark, data_dir), warehouse, now())
+    result = build_star(clean_table(spark, data_dir, durable=True), warehouse, now())
     restored = star.restore_from_star(result.fact, read_dimensions(spark, warehouse))
     enriched = restored.transform(add_age_group).transform(add_paid_worker)
     return sort_mart(mart_income_avg(enriched), "dmart_income_avg")
@@ -171,7 +175,7 @@ def dimension_upsert(spark: SparkSession, data_dir: str, run_time=None) -> DataF
 def database_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole dimension tables read back from the store after a star build."""
     warehouse = Warehouse(root=run_folder(spark, "star"))
-    build_star(clean_table(spark, data_dir), warehouse, now())
+    build_star(clean_table(spark, data_dir, durable=True), warehouse, now())
     return read_dimensions(spark, warehouse)
 
 
@@ -237,7 +241,7 @@ def append_keyed(warehouse: Warehouse, df: DataFrame, table: str, key: str = "id
 
 def database_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dimensions, then fact rows appended to a store that assigns key and load time; read back."""
-    clean = clean_table(spark, data_dir)
+    clean = clean_table(spark, data_dir, durable=True)
     keys = materialize(star.dimension_keys(star.dimension_values(clean)))
     warehouse = Warehouse(root=run_folder(spark, "append"))
     for dimension, _ in DIMENSIONS:
