@@ -220,20 +220,25 @@ GROUP BY v.dimension, v.value_text
 """
 
 
-def append_keyed(warehouse: Warehouse, df: DataFrame, table: str, key: str = "id") -> int:
-    """Append rows to a table whose key and load time the store assigns.
+def append_keyed(
+    warehouse: Warehouse, df: DataFrame, table: str, key: str = "id", top: int | None = None
+) -> int:
+    """Append rows to a table whose key and load time the store assigns; rows appended.
 
     A database assigns both itself (identity key, time default), so the
     columns are simply left out. A Parquet store has no such defaults; the
     key is then the table's largest key plus a sequence 1..n (assigned
-    without a single-task sort) and the time is the append's own.
+    without a single-task sort) and the time is the append's own. Pass
+    ``top``, the largest key already in the table, when the caller tracks
+    it, to skip reading the key column.
     """
     if warehouse.jdbc_url:
         return warehouse.write(df, table, mode="append")
     spark = df.sparkSession
-    top = 0
-    if warehouse.exists(spark, table):
-        top = warehouse.read(spark, table).agg(F.max(key)).first()[0] or 0
+    if top is None:
+        top = 0
+        if warehouse.exists(spark, table):
+            top = warehouse.read(spark, table).agg(F.max(key)).first()[0] or 0
     keyed = with_sequential_ids(df, key, start=top + 1)
     stamped = keyed.withColumn("created_at", F.lit(now()).cast("timestamp_ntz"))
     return warehouse.write(stamped, table, mode="append")

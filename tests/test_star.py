@@ -130,3 +130,18 @@ def test_batch_loader_appends_facts_once_and_logs_every_stage(spark, small_dir,
             assert {r.status for r in log if r.batch_id == b and r.stage == stage} == {"started", "committed"}
     merged = warehouse.read(spark, "dimension_registry")
     assert merged.count() >= registry.count()
+
+
+def test_appending_twice_doubles_rows_with_distinct_keys(spark, clean, scratch):
+    from cohortline.plans.star import append_keyed
+
+    keys = star.dimension_keys(star.dimension_values(clean))
+    facts = star.fact_rows(clean, keys)
+    warehouse = Warehouse(root=scratch)
+    n = append_keyed(warehouse, facts, "fact_population")
+    append_keyed(warehouse, facts, "fact_population")
+    table = warehouse.read(spark, "fact_population")
+    assert table.count() == 2 * n == 2 * clean.count()
+    assert table.select("id").distinct().count() == 2 * n
+    assert table.where(F.col("created_at").isNull() | F.col("id").isNull()).count() == 0
+    assert table.drop("id", "created_at").exceptAll(facts.unionAll(facts)).count() == 0
