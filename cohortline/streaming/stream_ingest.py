@@ -2,28 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortline.operators import cleaning
 from cohortline.operators.dedup import employed_filter
 from cohortline.plans.ingest import DEDUP_COMPARE
-from cohortline.schema import CLEAN_COLUMNS
+from cohortline.schema import CLEAN_COLUMNS, MEASURE_COLUMNS
 from cohortline.session import run_folder
 from cohortline.streaming.sources import run_until_caught_up, survey_stream, table_glob, use_rocksdb_state
 
 
+def profile_digest(columns: list[str]) -> Column:
+    """SHA-256 of a row's profile: equal digests mean equal profiles.
+
+    The profile is rendered as JSON, where a null field is left out and
+    every present field carries its name, so nulls and positions cannot
+    collide; ``+ 0.0`` folds -0.0 into 0.0 as equality does. Keeping 32
+    bytes per profile in the deduplication state instead of the full row
+    (interview notes run to thousands of characters) keeps the state small.
+    """
+    fields = []
+    for c in columns:
+        col = F.col(c)
+        if c in MEASURE_COLUMNS:
+            col = col + F.lit(0.0)
+        fields.append(col.alias(c))
+    return F.sha2(F.to_json(F.struct(*fields)), 256)
+
+
 def clean_stream(raw: DataFrame) -> DataFrame:
     """Typed, cleaned, deduplicated rows of a raw stream (13 survey columns).
 
     Valid rows go through the cleaning chain. Employed rows pass a streaming
-    deduplication whose state remembers every profile already emitted, with
-    no watermark, so a repeat is dropped however late it comes; all other
-    rows are emitted as they are.
+    deduplication whose state remembers the digest of every profile already
+    emitted, with no watermark, so a repeat is dropped however late it
+    comes; all other rows are emitted as they are.
     """
     chained = cleaning.clean_chain(raw.where(cleaning.passes_type_rules())).select(*CLEAN_COLUMNS, "interview_note")
     employed = employed_filter()
-    first_seen = chained.where(employed).dropDuplicates(DEDUP_COMPARE)
-    return first_seen.unionByName(chained.where(~employed)).select(*CLEAN_COLUMNS)
+    first_seen = (
+        chained.where(employed)
+        .withColumn("_profile", profile_digest(DEDUP_COMPARE))
+        .dropDuplicates(["_profile"])
+    )
+    return first_seen.select(*CLEAN_COLUMNS).unionByName(chained.where(~employed).select(*CLEAN_COLUMNS))
 
 
 def start_ingest(raw: DataFrame, folder: str, trigger: dict | None = None):

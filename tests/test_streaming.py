@@ -103,3 +103,15 @@ def test_load_progress_ignores_repeats_and_orders_ties(spark, scratch):
     _drain(query)
     (row,) = spark.read.parquet(f"{scratch}/progress").collect()
     assert (row.done, row.latest_status, row.last_logged_at, row.runs) == (True, "failed", t, 2)
+
+
+def test_profile_digest_separates_nulls_and_positions(spark):
+    from cohortline.streaming.stream_ingest import profile_digest
+
+    df = spark.createDataFrame(
+        [("a", None, 0.0), (None, "a", 0.0), ("a", None, -0.0), ("a", "", 0.0)],
+        "employment string, race string, income double",
+    )
+    digests = [r[0] for r in df.select(profile_digest(["employment", "race", "income"])).collect()]
+    assert digests[0] == digests[2]
+    assert len({digests[0], digests[1], digests[3]}) == 3
