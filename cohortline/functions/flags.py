@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def yes_no_flag(col: Column, false_text: str = "no") -> Column:
@@ -15,7 +16,8 @@ def yes_no_flag(col: Column, false_text: str = "no") -> Column:
 
 
 def strict_yes_no_flag(col: Column, true_text: str = "yes", false_text: str = "no") -> Column:
-    """True for ``true_text``, false for ``false_text``, null for anything else."""
-    from pyspark.sql import functions as F
+    """True for ``true_text``, false for ``false_text``, null for anything else.
 
+    For analyses that must not count an unclear answer as yes.
+    """
     return F.when(col == true_text, True).when(col == false_text, False)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortline.functions.scores import register_score_functions
 from cohortline.operators import enrich, marts

@@ -61,3 +61,10 @@ def test_nan_becomes_null(spark):
     row = cleaning.nan_to_null(df).first()
     assert row.income is None and row.employment is None and row.race is None and row.hrs_work == 1.0
     assert len(row) == 13
+
+
+def test_strict_flag_keeps_unclear_answers_unknown(spark):
+    from cohortline.functions.flags import strict_yes_no_flag
+
+    df = spark.createDataFrame([("yes",), ("no",), ("No",), (None,)], "v string")
+    assert [r[0] for r in df.select(strict_yes_no_flag(F.col("v"))).collect()] == [True, False, None, None]
