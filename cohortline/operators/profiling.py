@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortline.functions.digest import is_double, row_digest
 from cohortline.functions.missing import is_token
 
 
@@ -62,14 +63,22 @@ def category_variants(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def exact_repeat_rows(raw: DataFrame) -> DataFrame:
-    """Groups of rows identical in every column (null equal to null) with 2+ members."""
-    cols = raw.columns
+def exact_repeat_rows(raw: DataFrame, keep: Sequence[str] = ("source_file", "line_no", "received_at")) -> DataFrame:
+    """Groups of rows identical in every column (null equal to null) with 2+ members.
+
+    Rows are grouped by the ``keep`` columns plus a SHA-256 digest of all
+    the others, so the shuffle carries a few small columns per row instead
+    of every answer and free-text note.
+    """
+    keep = list(keep)
+    others = [f.name for f in raw.schema.fields if f.name not in keep]
+    doubles = [f.name for f in raw.schema.fields if is_double(f)]
     return (
-        raw.groupBy(*cols)
+        raw.select(*keep, row_digest(others, doubles).alias("_digest"))
+        .groupBy(*keep, "_digest")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
-        .select("source_file", "line_no", "received_at", "copies")
+        .select(*keep, "copies")
     )
 
 

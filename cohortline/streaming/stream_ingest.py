@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from cohortline.functions.digest import row_digest
 from cohortline.operators import cleaning
 from cohortline.operators.dedup import employed_filter
 from cohortline.plans.ingest import DEDUP_COMPARE
@@ -14,21 +14,8 @@ from cohortline.streaming.sources import run_until_caught_up, survey_stream, tab
 
 
 def profile_digest(columns: list[str]) -> Column:
-    """SHA-256 of a row's profile: equal digests mean equal profiles.
-
-    The profile is rendered as JSON, where a null field is left out and
-    every present field carries its name, so nulls and positions cannot
-    collide; ``+ 0.0`` folds -0.0 into 0.0 as equality does. Keeping 32
-    bytes per profile in the deduplication state instead of the full row
-    (interview notes run to thousands of characters) keeps the state small.
-    """
-    fields = []
-    for c in columns:
-        col = F.col(c)
-        if c in MEASURE_COLUMNS:
-            col = col + F.lit(0.0)
-        fields.append(col.alias(c))
-    return F.sha2(F.to_json(F.struct(*fields)), 256)
+    """SHA-256 of a cleaned row's profile (see ``row_digest``); measures are doubles."""
+    return row_digest(columns, MEASURE_COLUMNS)
 
 
 def clean_stream(raw: DataFrame) -> DataFrame:
