@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.functions.missing import is_missing
+from cohortline.functions.rounding import round_half_up
 from cohortline.operators import cleaning, profiling
 from cohortline.operators.enrich import population_banded
 from cohortline.operators.joins import join_small, materialize
@@ -256,3 +257,79 @@ SELECT file_name, batch_id, batch_id IS NOT NULL AS announced, coalesce(raw_rows
   batch_id IS NOT NULL AND len(list_filter(expected, lambda x: NOT list_contains(header, x))) = 0 AS header_ok
 FROM j, e
 """
+
+
+def office_quality_report(spark: SparkSession, data_dir: str, lateness_hours: int = 24) -> DataFrame:
+    """Per delivering office: files, rows, and the share of rows quarantined, late or repeated.
+
+    Offices come from the manifest (earliest announcement per file); rows of
+    unannounced files are reported under a null office. A row is late when it
+    arrived more than ``lateness_hours`` after its file landed, and repeated
+    when an identical copy of it (all columns) was delivered too. Rows meet
+    their file's manifest entry through a size-checked broadcast and are
+    counted per file in one pass; repeats come from a second, digest-keyed
+    pass. Shares are percentages rounded half up to 2 decimals.
+    """
+    raw = survey_rows(spark, data_dir)
+    files = materialize(
+        earliest_announcements(load(spark, data_dir, "source_manifest")).select(
+            F.col("file_name").alias("source_file"), "origin", "landed_at"
+        )
+    )
+    repeats = materialize(
+        profiling.exact_repeat_rows(load(spark, data_dir, "survey_rows"))
+        .groupBy("source_file")
+        .agg(F.sum(F.col("copies") - 1).alias("_repeated"))
+    )
+    late = F.col("received_at") > F.col("landed_at") + F.make_dt_interval(F.lit(0), F.lit(lateness_hours))
+    per_file = (
+        join_small(raw, files, "source_file", "left")
+        .groupBy("source_file", "origin")
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.count_if(~cleaning.passes_type_rules()).alias("_quarantined"),
+            F.count_if(late).alias("_late"),
+        )
+    )
+    joined = join_small(per_file, repeats, "source_file", "left")
+
+    def share(col: str):
+        return round_half_up(F.lit(100.0) * F.sum(F.coalesce(F.col(col), F.lit(0))) / F.sum("_rows"), 2)
+
+    return joined.groupBy("origin").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("_rows").cast("bigint").alias("raw_rows"),
+        share("_quarantined").alias("quarantined_pct"),
+        share("_late").alias("late_pct"),
+        share("_repeated").alias("repeated_pct"),
+    )
+
+
+OFFICE_QUALITY_REPORT_SQL = CLEANED_ROWS_CTE + """,
+m AS (SELECT file_name, arg_min(origin, landed_at) AS origin, min(landed_at) AS landed_at
+      FROM source_manifest GROUP BY file_name),
+f AS (
+  SELECT t.source_file, count(*) AS n,
+    count(*) FILTER (WHERE missing_age OR bad_age OR bad_income OR bad_hrs_work OR bad_time_to_work) AS q
+  FROM typed t GROUP BY t.source_file
+),
+l AS (
+  SELECT r.source_file, count(*) AS late FROM survey_rows r JOIN m ON r.source_file = m.file_name
+  WHERE r.received_at > m.landed_at + INTERVAL 24 HOUR GROUP BY r.source_file
+),
+d AS (
+  SELECT source_file, sum(c - 1) AS rep FROM (
+    SELECT source_file, count(*) AS c FROM survey_rows
+    GROUP BY source_file, line_no, received_at, income, employment, hrs_work, race, age, gender, citizen,
+      time_to_work, lang, married, edu, disability, birth_qrtr, interview_note
+    HAVING count(*) > 1
+  ) GROUP BY source_file
+)
+SELECT m.origin, count(*) AS files, CAST(sum(f.n) AS BIGINT) AS raw_rows,
+  CAST(round(CAST(100.0 * sum(f.q) / sum(f.n) AS DECIMAL(38,9)), 2) AS DOUBLE) AS quarantined_pct,
+  CAST(round(CAST(100.0 * sum(coalesce(l.late, 0)) / sum(f.n) AS DECIMAL(38,9)), 2) AS DOUBLE) AS late_pct,
+  CAST(round(CAST(100.0 * sum(coalesce(d.rep, 0)) / sum(f.n) AS DECIMAL(38,9)), 2) AS DOUBLE) AS repeated_pct
+FROM f LEFT JOIN m ON f.source_file = m.file_name
+  LEFT JOIN l ON f.source_file = l.source_file LEFT JOIN d ON f.source_file = d.source_file
+GROUP BY m.origin
+"""
