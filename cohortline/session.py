@@ -30,3 +30,22 @@ def run_folder(spark: SparkSession, label: str = "run") -> str:
     """A new folder for one run's tables, unique under the checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/cohortline/{label}-{uuid.uuid4().hex[:12]}"
+
+
+# Session settings the jobs are designed for on a large cluster; pass them to
+# ``SparkSession.builder.config(...)``. Adaptive execution coalesces small
+# shuffle partitions and splits skewed join partitions at run time; the
+# shuffle partition count is an upper bound that adaptive execution shrinks.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
