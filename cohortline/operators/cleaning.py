@@ -33,9 +33,12 @@ BIRTH_QUARTERS = {
 TYPE_RULES = ["missing_age", "bad_age", "bad_income", "bad_hrs_work", "bad_time_to_work"]
 
 
-def type_rule_checks(age: Column = None) -> list[tuple[str, Column, Column]]:
-    """(rule, broken?, offending value) for every type rule; never-null tests."""
-    age = F.col("age") if age is None else age
+def type_rule_checks() -> list[tuple[str, Column, Column]]:
+    """(rule, broken?, offending raw text) for every type rule, in ``TYPE_RULES`` order.
+
+    The tests never yield null, so a row either breaks a rule or it does not.
+    """
+    age = F.col("age")
     checks = [
         ("missing_age", is_missing(age), F.lit(None).cast("string")),
         ("bad_age", ~is_missing(age) & ~F.coalesce(looks_numeric(age), F.lit(False)), age),
