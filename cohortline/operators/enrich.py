@@ -94,6 +94,54 @@ def percent_rank_by_histogram(
     )
 
 
+def percent_rank_by_sketch(
+    df: DataFrame,
+    partition: Sequence[str],
+    order: str,
+    out: str,
+    grid: int = 200,
+    accuracy: int = 10000,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Approximate percent rank whose side table stays small however many distinct values there are.
+
+    Per partition key, a mergeable quantile sketch gives ``grid - 1`` cut
+    points of the non-null values, alongside the exact row and null counts;
+    that table has one row per key. A value's rank is then the nulls plus
+    the share of values below it, read off the cut points below the value.
+    The error is at most about ``1 / grid`` (0.005 by default) plus the
+    sketch's ``1 / accuracy``; nulls get 0, equal values get equal ranks,
+    and ranks never decrease as values grow. Use it when the exact rank
+    table of ``percent_rank_by_histogram`` would grow with the data, as for
+    continuous measures.
+    """
+    quantiles = [i / grid for i in range(1, grid)]
+    sketch = materialize(
+        df.groupBy(*partition).agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.count(order).alias("_present"),
+            F.percentile_approx(order, quantiles, accuracy).alias("_cuts"),
+        )
+    )
+    renamed = sketch.select(*[F.col(k).alias(f"_s_{k}") for k in partition], "_n", "_present", "_cuts")
+    if sketch.count() <= max_broadcast_rows:
+        renamed = F.broadcast(renamed)
+    cond = None
+    for k in partition:
+        c = F.col(k).eqNullSafe(F.col(f"_s_{k}"))
+        cond = c if cond is None else cond & c
+    value = F.col(order)
+    below = F.size(F.filter(F.coalesce(F.col("_cuts"), F.array().cast("array<double>")), lambda c: c < value))
+    smaller = (F.col("_n") - F.col("_present")) + below / F.lit(float(grid)) * F.col("_present")
+    rank = (
+        F.when(value.isNull() | (F.col("_n") <= 1), F.lit(0.0))
+        .otherwise(F.least(smaller / (F.col("_n") - 1), F.lit(1.0)))
+    )
+    return df.join(renamed, cond, "inner").withColumn(out, rank).drop(
+        *[f"_s_{k}" for k in partition], "_n", "_present", "_cuts"
+    )
+
+
 def population_banded(clean: DataFrame) -> DataFrame:
     """The clean table with age group, paid-worker flag and income band.
 

@@ -43,14 +43,14 @@ def commute_time_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hrs_work_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours percentile for inputs too skewed for a window: unrounded, from the rank table.
+    """Hours percentile from per-partition quantile sketches, within about 0.005 of exact.
 
-    The rank table holds one row per distinct (gender, employment, hours), so
-    the per-partition window never sees individual rows.
+    The side table holds one sketch per (gender, employment), so neither a
+    hot partition key nor an explosion of distinct hour values makes any
+    task or broadcast grow with the data.
     """
-    return enrich.percent_rank_by_histogram(
-        clean_table(spark, data_dir, durable=True), ["gender", "employment"], "hrs_work", "hrs_work_percentile",
-        places=None,
+    return enrich.percent_rank_by_sketch(
+        clean_table(spark, data_dir, durable=True), ["gender", "employment"], "hrs_work", "hrs_work_percentile"
     )
 
 
