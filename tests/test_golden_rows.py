@@ -111,3 +111,15 @@ def test_sorted_marts_follow_published_order(enriched):
     assert income == sorted(income)
     hours = [r.average_hours for r in marts.sort_mart(marts.mart_hrs_work_avg(enriched), "dmart_hrs_work_avg").collect()]
     assert hours == sorted(hours, reverse=True)
+
+
+def test_marts_listing_order(enriched):
+    rows = marts.marts_listing(marts.cohort_marts(enriched)).collect()
+    names = [r.mart for r in rows]
+    assert names == sorted(names) and len(set(names)) == 5
+    for name in set(names):
+        metrics = [r.metric for r in rows if r.mart == name]
+        expected = sorted(metrics) if name == "dmart_income_avg" else sorted(metrics, reverse=True)
+        assert metrics == expected
+    children = [r for r in rows if r.mart == "dmart_children_pct_by_race"]
+    assert all(r.gender is None and r.edu is None and r.age_group is None for r in children)
