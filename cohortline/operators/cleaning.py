@@ -56,6 +56,17 @@ def passes_type_rules() -> Column:
     return ~broken
 
 
+def broken_rules() -> Column:
+    """The type rules a raw row breaks, as an array of (rule, offending raw text) structs."""
+    entries = F.array(
+        *[
+            F.when(test, F.struct(F.lit(rule).alias("rule"), value.alias("value")))
+            for rule, test, value in type_rule_checks()
+        ]
+    )
+    return F.filter(entries, lambda e: e.isNotNull())
+
+
 def type_rule_violations(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per raw row and broken type rule: ``keep`` columns, rule, value.
 
@@ -63,15 +74,8 @@ def type_rule_violations(raw: DataFrame, keep: list[str] | None = None) -> DataF
     it is a narrow, map-only transformation.
     """
     keep = ["source_file", "line_no", "received_at"] if keep is None else keep
-    entries = F.array(
-        *[
-            F.when(test, F.struct(F.lit(rule).alias("rule"), value.alias("value")))
-            for rule, test, value in type_rule_checks()
-        ]
-    )
-    broken = F.filter(entries, lambda e: e.isNotNull())
     return (
-        raw.select(*keep, broken.alias("_broken"))
+        raw.select(*keep, broken_rules().alias("_broken"))
         .where(F.size("_broken") > 0)
         .select(*keep, F.inline("_broken"))
     )

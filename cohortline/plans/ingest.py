@@ -57,38 +57,54 @@ def ingest(
 
     1. Land the raw rows as headed CSV files (of at most ``bronze_cap`` rows
        if given; by default one file per task, which suits large loads).
-    2. Write rows breaking a type rule, with the rule, to the quarantine table.
-    3. Clean the valid rows and stage them as Parquet with their source file.
-    4. Deduplicate the employed from the staged copy, write the clean table
+    2. In one pass over the raw rows, check the type rules and clean every
+       row, and stage the result as Parquet split by ``status``: valid rows
+       with their types and source file, quarantined rows with the rules
+       they break and the offending texts.
+    3. Write the quarantine table from the (small) quarantined part.
+    4. Deduplicate the employed from the valid part, write the clean table
        and a one-row audit (rows before, removed, remaining).
     5. Publish the clean table as a persisted view for SQL users.
 
-    Each step is one distributed job writing durable files; nothing passes
-    through the driver but row counts, which are observed during the writes.
+    The raw rows are read twice (landing, staging); each step is one
+    distributed job writing durable files, and nothing passes through the
+    driver but row counts, which are observed during the writes.
     """
     bronze = f"{folder}/bronze"
     silver = f"{folder}/silver"
     clean_path = f"{folder}/clean"
     write_capped_csv(raw.select("source_file", "line_no", *RAW_ANSWER_COLUMNS), bronze, bronze_cap)
 
-    counts = {QUARANTINE_TABLE: warehouse.write(cleaning.type_rule_violations(raw), QUARANTINE_TABLE)}
-
+    spark = raw.sparkSession
+    checked = cleaning.clean_chain(raw.withColumn("_broken", cleaning.broken_rules()))
+    staged_rows = checked.select(
+        "source_file", "line_no", "received_at", *CLEAN_COLUMNS, "interview_note", "_broken",
+        F.when(F.size("_broken") > 0, F.lit("quarantined")).otherwise(F.lit("valid")).alias("status"),
+    )
     staged = Observation("staged")
-    write_staging(cleaned_rows(raw).observe(staged, F.count(F.lit(1)).alias("rows")), silver, run_time)
-    counts["rows_before_dedup"] = int(staged.get["rows"])
+    observed = staged_rows.observe(staged, F.count_if(F.col("status") == "valid").alias("valid"))
+    write_staging(observed, silver, run_time, partition_by=["status"])
+    counts = {"rows_before_dedup": int(staged.get["valid"])}
+
+    stage = read_staging(spark, silver)
+    violations = stage.where(F.col("status") == "quarantined").select(
+        "source_file", "line_no", "received_at", F.inline("_broken")
+    )
+    counts[QUARANTINE_TABLE] = warehouse.write(violations, QUARANTINE_TABLE)
 
     kept = Observation("kept")
-    deduped = dedup_ops.dedup_employed(read_staging(raw.sparkSession, silver), DEDUP_COMPARE).select(*CLEAN_COLUMNS)
+    valid = stage.where(F.col("status") == "valid").drop("_broken", "status")
+    deduped = dedup_ops.dedup_employed(valid, DEDUP_COMPARE).select(*CLEAN_COLUMNS)
     deduped.observe(kept, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(clean_path)
     counts["rows_remaining"] = int(kept.get["rows"])
     counts["rows_removed"] = counts["rows_before_dedup"] - counts["rows_remaining"]
-    audit = raw.sparkSession.createDataFrame(
+    audit = spark.createDataFrame(
         [(counts["rows_before_dedup"], counts["rows_removed"], counts["rows_remaining"])],
         "rows_before bigint, rows_removed bigint, rows_remaining bigint",
     )
     warehouse.write(audit, "dedup_audit")
 
-    clean = raw.sparkSession.read.parquet(clean_path)
+    clean = spark.read.parquet(clean_path)
     if view_name:
         clean = publish_view(clean, view_name)
     return IngestResult(clean=clean, counts=counts, bronze_path=bronze, silver_path=silver)
