@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,8 @@ import pyarrow as pa
 _BATCH_BYTES = 8 << 20
 _MOST_REMEMBERED = 600_000
 _LONGEST_REMEMBERED = 48
+# Pieces joined into one text for the tokenizer.
+_JOINED = 1000
 
 _SPACE, _LINE_FEED, _COMMA, _FULL_STOP = 32, 10, 44, 46
 
@@ -61,15 +62,32 @@ class ColumnEncoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._special = [t.content for t in added.values()]
+        plain = [(i, t.content) for i, t in added.items() if t.special and not (t.lstrip or t.rstrip or t.normalized)]
+        self._mark_id, self._mark = plain[0] if plain else (None, "")
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        flat = np.fromiter(chain.from_iterable(ids), dtype="<u4").tobytes()
-        ends = [4 * n for n in accumulate(map(len, ids), initial=0)]
-        return [flat[start:end] for start, end in zip(ends, ends[1:])]
+        """Ids of each piece.
+
+        A tokenizer first cuts a text at its special strings, so pieces joined
+        by one are encoded independently. That takes half the time of encoding
+        them one by one, which is left for tokenizers without such a string and
+        for pieces that contain one.
+        """
+        alone = [p for p in pieces if not self._mark or not p or any(s in p for s in self._special)]
+        ids = dict(zip(alone, (np.asarray(self._tokenizer.encode(p, add_special_tokens=False).ids, "<u4") for p in alone)))
+        joined = [p for p in pieces if p not in ids] if ids else pieces
+        runs = [joined[i : i + _JOINED] for i in range(0, len(joined), _JOINED)]
+        texts = [self._mark.join([*run, ""]) for run in runs]
+        encoded = [np.asarray(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        flat = np.concatenate(encoded) if encoded else np.empty(0, "<u4")
+        ends = np.flatnonzero(flat == self._mark_id) * 4
+        content, starts = flat.tobytes(), [0, *(ends[:-1] + 4).tolist()]
+        found = dict(zip(joined, [content[a:b] for a, b in zip(starts, ends.tolist())]))
+        return [found[p] if p in found else ids[p].tobytes() for p in pieces]
 
     def _ids_of(self, pieces: list[str]) -> list[bytes]:
         """Ids of distinct pieces. What was not needed for a while is forgotten first."""

@@ -129,13 +129,13 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
                     }
                 )
 
-    # One row per shard: the ids in all shards before it.
+    # One row per shard, that is per task that wrote the file: the ids in all shards before it.
     sizes = blocks.groupBy("shard").agg(F.sum(F.element_at("ends", -1)).alias("size"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     places = sizes.select("shard", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("ids_before"))
     return (
         blocks.mapInArrow(documents, _DOCUMENTS)
-        .join(places, "shard")
+        .join(F.broadcast(places), "shard")
         .select("doc_id", (F.col("ids_before") + F.col("first_id")).alias("start"), "n_tokens", "ids")
     )
 
