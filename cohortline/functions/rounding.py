@@ -11,10 +11,7 @@ def round_half_up(col: Column, places: int) -> Column:
 
     Going through ``decimal(38,9)`` hides the last-bit noise of a double mean,
     so a value such as 0.145 rounds to 0.15 whatever the summation order was.
+    Doubles from 1e20 on have no decimals and may not fit that type; they are
+    returned as they are.
     """
-    return F.round(col.cast("decimal(38,9)"), places).cast("double")
-
-
-def round_half_up_sql(expr: str, places: int) -> str:
-    """The same rounding as SQL text."""
-    return f"CAST(round(CAST({expr} AS DECIMAL(38,9)), {places}) AS DOUBLE)"
+    return F.when(F.abs(col) < 1e20, F.round(col.cast("decimal(38,9)"), places).cast("double")).otherwise(col)

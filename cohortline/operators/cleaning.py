@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.flags import yes_no_flag
 from cohortline.functions.missing import is_missing, null_if_missing
-from cohortline.functions.parsing import is_bad_number, looks_numeric, parse_number, truncate_to_long
+from cohortline.functions.parsing import is_bad_number, parse_number, truncate_to_long
 from cohortline.schema import (
     CLEAN_COLUMNS,
     FLAG_COLUMNS,
@@ -29,6 +29,9 @@ BIRTH_QUARTERS = {
     "oct thru dec": "q4",
 }
 
+# Ages are stored as integers in the fact table; a number beyond their range is no age.
+LARGEST_AGE = 2**31
+
 # Type rules a raw row must pass, in reporting order.
 TYPE_RULES = ["missing_age", "bad_age", "bad_income", "bad_hrs_work", "bad_time_to_work"]
 
@@ -41,7 +44,7 @@ def type_rule_checks() -> list[tuple[str, Column, Column]]:
     age = F.col("age")
     checks = [
         ("missing_age", is_missing(age), F.lit(None).cast("string")),
-        ("bad_age", ~is_missing(age) & ~F.coalesce(looks_numeric(age), F.lit(False)), age),
+        ("bad_age", ~is_missing(age) & ~F.coalesce(F.abs(parse_number(age)) < LARGEST_AGE, F.lit(False)), age),
     ]
     for measure in MEASURE_COLUMNS:
         checks.append((f"bad_{measure}", is_bad_number(F.col(measure)), F.col(measure)))

@@ -8,30 +8,31 @@ from pyspark.sql import functions as F
 from cohortline.operators.joins import materialize
 
 
-def with_sequential_ids(df: DataFrame, column: str = "id", start: int = 1, fixed: bool = False) -> DataFrame:
+# Where a row stood when it was written: its partition, and an id that grows inside the partition.
+POSITION_COLUMNS = ["_partition", "_order"]
+
+
+def with_positions(df: DataFrame) -> DataFrame:
+    """Add the position columns. They mean something only once the rows are written."""
+    return df.withColumns({"_partition": F.spark_partition_id(), "_order": F.monotonically_increasing_id()})
+
+
+def with_sequential_ids(df: DataFrame, column: str = "id", start: int = 1) -> DataFrame:
     """Add ``column`` holding exactly ``start .. start + n - 1``, each once.
 
-    The rows are checkpointed first, so partition contents are fixed and a
-    recomputation after executor loss gives the same ids. Each row's id is
-    its partition's offset (a running sum over one count per partition, a
-    table bounded by the partition count and safe to broadcast) plus its
-    position inside the partition. Nothing but those counts leaves the tasks.
-    Pass ``fixed=True`` when ``df`` is already a checkpoint (or a narrow
-    projection of one), to skip the extra copy.
+    Ids follow from positions stored with the rows, so they do not depend on
+    how a later scan splits the files, on the executors present or on
+    recomputed tasks. Rows that carry stored position columns are used as they
+    are; others are written to the checkpoint folder first. A row's id is its
+    partition's offset, a running sum over one count per partition, plus its
+    place inside the partition. Nothing but those counts leaves the tasks.
     """
-    rows = df if fixed else materialize(df)
-    tagged = rows.select(
-        "*",
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_mid"),
-    )
-    # Position inside the partition: the low 33 bits of the generated id.
-    tagged = tagged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_pid",
-        (F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
-    joined = tagged.join(F.broadcast(offsets), "_pid", "inner")
-    ids = (F.col("_offset") + F.col("_local") + F.lit(start)).cast("bigint").alias(column)
-    return joined.select(ids, *[F.col(c) for c in df.columns])
+    stored = df if set(POSITION_COLUMNS) <= set(df.columns) else materialize(with_positions(df))
+    sizes = stored.groupBy("_partition").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_partition").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_partition", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    # The low 33 bits of the generated id count the rows of the partition.
+    place = F.col("_order").bitwiseAND(F.lit((1 << 33) - 1))
+    ids = (F.col("_offset") + place + F.lit(start)).cast("bigint").alias(column)
+    kept = [F.col(c) for c in df.columns if c not in POSITION_COLUMNS]
+    return stored.join(F.broadcast(offsets), "_partition").select(ids, *kept)

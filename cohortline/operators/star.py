@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortline.functions.times import time_literal
 from cohortline.operators.joins import DEFAULT_BROADCAST_ROWS
 from cohortline.schema import (
     CLEAN_COLUMNS,
@@ -102,7 +103,7 @@ def fact_rows(
 
 def stamp_load_time(facts: DataFrame, run_time) -> DataFrame:
     """Add ``created_at`` (the run time) and conform to the fact table's order and types."""
-    stamped = facts.withColumn("created_at", F.lit(run_time).cast("timestamp_ntz"))
+    stamped = facts.withColumn("created_at", time_literal(run_time))
     return stamped.to(FACT_SCHEMA)
 
 
@@ -190,7 +191,7 @@ def dimension_upsert(registry: DataFrame, values: DataFrame, run_time) -> DataFr
             "dimension",
             (F.coalesce(F.col("_top"), F.lit(0)) + F.row_number().over(w)).cast("bigint").alias("id"),
             "value_text",
-            F.lit(run_time).cast("timestamp_ntz").alias("created_at"),
+            time_literal(run_time).alias("created_at"),
         )
     )
     kept = registry.select("dimension", F.col("id").cast("bigint"), "value_text", F.col("created_at").cast("timestamp_ntz"))

@@ -28,7 +28,7 @@ from cohortline.schema import (
     QUARANTINE_TABLE,
     RAW_ANSWER_COLUMNS,
 )
-from cohortline.session import run_folder
+from cohortline.session import published_folder, run_folder
 from cohortline.sources.csv import read_landed_csv, write_capped_csv
 from cohortline.sources.staging import read_staging, write_staging
 from cohortline.sources.tables import Warehouse
@@ -86,7 +86,7 @@ def ingest(
     write_staging(observed, silver, run_time, partition_by=["status"])
     counts = {"rows_before_dedup": int(staged.get["valid"])}
 
-    stage = read_staging(spark, silver)
+    stage = read_staging(spark, silver, staged_rows.schema)
     violations = stage.where(F.col("status") == "quarantined").select(
         "source_file", "line_no", "received_at", F.inline("_broken")
     )
@@ -112,7 +112,7 @@ def ingest(
 
 def ingest_to_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated clean respondent table, built with the full load's side outputs."""
-    folder = run_folder(spark, "ingest")
+    folder = published_folder(spark, data_dir)
     result = ingest(survey_rows(spark, data_dir), folder, Warehouse(root=folder))
     return result.clean
 
@@ -183,21 +183,21 @@ def dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per raw row and broken type rule, with the offending text; also written aside."""
     violations = cleaning.type_rule_violations(survey_rows(spark, data_dir))
-    warehouse = Warehouse(root=run_folder(spark, "quarantine"))
+    warehouse = Warehouse(root=published_folder(spark, data_dir))
     warehouse.write(violations, QUARANTINE_TABLE)
     return warehouse.read(spark, QUARANTINE_TABLE)
 
 
 def bronze_landing(spark: SparkSession, data_dir: str, cap: int = 100) -> DataFrame:
     """Raw rows landed as headed CSV files of at most ``cap`` rows, read back."""
-    path = f"{run_folder(spark, 'bronze')}/bronze"
+    path = f"{published_folder(spark, data_dir)}/bronze"
     write_capped_csv(survey_rows(spark, data_dir).select(*RAW_ANSWER_COLUMNS), path, cap)
     return read_landed_csv(spark, path, RAW_ANSWER_COLUMNS)
 
 
 def silver_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, not yet deduplicated rows written to Parquet with their source file, read back."""
-    path = f"{run_folder(spark, 'silver')}/silver"
+    path = f"{published_folder(spark, data_dir)}/silver"
     rows = cleaned_rows(survey_rows(spark, data_dir)).drop("line_no")
     write_staging(rows, path)
     return read_staging(spark, path)

@@ -13,13 +13,13 @@ from cohortline.operators.joins import materialize
 from cohortline.plans.common import clean_table
 from cohortline.plans.enrichment import COMMUTE_STRESS_SQL_EXPR, EMPLOYMENT_STRESS_SQL_EXPR, ENRICHED_CTE
 from cohortline.schema import COHORT, ENRICHED_TABLE
-from cohortline.session import run_folder
+from cohortline.session import published_folder
 from cohortline.sources.tables import Warehouse
 
 
-def publish_mart(spark: SparkSession, mart: DataFrame, table: str) -> DataFrame:
+def publish_mart(spark: SparkSession, data_dir: str, mart: DataFrame, table: str) -> DataFrame:
     """Write one mart in its published order, replacing the table, and read it back ordered."""
-    warehouse = Warehouse(root=run_folder(spark, "mart"))
+    warehouse = Warehouse(root=published_folder(spark, data_dir))
     warehouse.write(mart_ops.sort_mart(mart, table), table)
     return mart_ops.sort_mart(warehouse.read(spark, table), table)
 
@@ -27,36 +27,36 @@ def publish_mart(spark: SparkSession, mart: DataFrame, table: str) -> DataFrame:
 def mart_income_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean income of paid workers per cohort, 0 decimals, ascending."""
     enriched = enrich.population_banded(clean_table(spark, data_dir))
-    return publish_mart(spark, mart_ops.mart_income_avg(enriched), "dmart_income_avg")
+    return publish_mart(spark, data_dir, mart_ops.mart_income_avg(enriched), "dmart_income_avg")
 
 
 def mart_hrs_work_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean weekly hours of paid workers per cohort, 1 decimal, descending."""
     enriched = enrich.population_banded(clean_table(spark, data_dir))
-    return publish_mart(spark, mart_ops.mart_hrs_work_avg(enriched), "dmart_hrs_work_avg")
+    return publish_mart(spark, data_dir, mart_ops.mart_hrs_work_avg(enriched), "dmart_hrs_work_avg")
 
 
 def mart_commute_stress_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean commute stress of paid commuters per cohort, 2 decimals, descending."""
     enriched = enrich.population_banded(clean_table(spark, data_dir))
-    return publish_mart(spark, mart_ops.mart_commute_stress_avg(enriched), "dmart_commute_stress_score_avg")
+    return publish_mart(spark, data_dir, mart_ops.mart_commute_stress_avg(enriched), "dmart_commute_stress_score_avg")
 
 
 def mart_employment_stress_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean employment stress of paid commuters per cohort, 2 decimals, descending."""
     enriched = enrich.population_banded(clean_table(spark, data_dir))
-    return publish_mart(spark, mart_ops.mart_employment_stress_avg(enriched), "dmart_employment_stress_score_avg")
+    return publish_mart(spark, data_dir, mart_ops.mart_employment_stress_avg(enriched), "dmart_employment_stress_score_avg")
 
 
 def mart_children_pct_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of children among all respondents per race, 2 decimals, descending."""
     enriched = enrich.population_banded(clean_table(spark, data_dir))
-    return publish_mart(spark, mart_ops.mart_children_pct_by_race(enriched), "dmart_children_pct_by_race")
+    return publish_mart(spark, data_dir, mart_ops.mart_children_pct_by_race(enriched), "dmart_children_pct_by_race")
 
 
 def sort_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched table ordered by income, highest first, nulls last."""
-    warehouse = Warehouse(root=run_folder(spark, "enriched"))
+    warehouse = Warehouse(root=published_folder(spark, data_dir))
     enriched = enrich.population_enriched(clean_table(spark, data_dir, durable=True))
     warehouse.write(mart_ops.sort_by_income(enriched), ENRICHED_TABLE)
     return mart_ops.sort_by_income(warehouse.read(spark, ENRICHED_TABLE))
@@ -141,7 +141,7 @@ def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the enriched table and the five marts; rows written per table."""
-    warehouse = Warehouse(root=run_folder(spark, "marts"))
+    warehouse = Warehouse(root=published_folder(spark, data_dir))
     enriched = enrich.population_enriched(clean_table(spark, data_dir, durable=True))
     return counts_frame(spark, publish_marts(enriched, warehouse))
 

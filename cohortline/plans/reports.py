@@ -98,10 +98,7 @@ def late_rows_report(spark: SparkSession, data_dir: str, lateness_hours: int = 2
     )
     joined = join_small(raw, materialize(files), "source_file", "inner")
     late = joined.where(F.col("received_at") > F.col("landed_at") + F.make_dt_interval(F.lit(0), F.lit(lateness_hours)))
-    delay = F.floor(
-        (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("landed_at").cast("timestamp")))
-        / F.lit(60_000_000)
-    ).cast("bigint")
+    delay = (F.col("received_at") - F.col("landed_at")).cast("interval minute").cast("bigint")
     return late.select("source_file", "line_no", "batch_id", "landed_at", "received_at", delay.alias("delay_minutes"))
 
 

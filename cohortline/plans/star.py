@@ -7,9 +7,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortline.functions.times import time_literal
 from cohortline.operators import star
 from cohortline.operators.joins import materialize
-from cohortline.operators.keys import with_sequential_ids
+from cohortline.operators.keys import POSITION_COLUMNS, with_positions, with_sequential_ids
 from cohortline.operators.marts import mart_income_avg, sort_mart
 from cohortline.operators.enrich import add_age_group, add_paid_worker
 from cohortline.plans.common import CLEANED_ROWS_CTE, clean_table, load, now
@@ -22,7 +23,7 @@ from cohortline.schema import (
     dimension_text_column,
     fact_key_column,
 )
-from cohortline.session import run_folder
+from cohortline.session import published_folder, run_folder
 from cohortline.sources.tables import Warehouse
 
 
@@ -51,7 +52,7 @@ def build_star(clean: DataFrame, warehouse: Warehouse | None, run_time) -> StarR
     if problems:
         raise IntegrityError(f"{problems} repeated dimension keys or values")
 
-    looked = materialize(star.lookup_dimension_keys(clean, keys, keys_rows=keys_rows))
+    looked = materialize(with_positions(star.lookup_dimension_keys(clean, keys, keys_rows=keys_rows)))
     orphan = None
     for dimension, column in DIMENSIONS:
         test = F.col(column).isNotNull() & F.col(fact_key_column(dimension)).isNull()
@@ -63,9 +64,9 @@ def build_star(clean: DataFrame, warehouse: Warehouse | None, run_time) -> StarR
     facts = looked.select(
         *[F.col(fact_key_column(d)).cast("int") for d, _ in DIMENSIONS],
         "income", "hrs_work", F.col("age").cast("int").alias("age"),
-        "time_to_work", "citizen", "married", "disability",
+        "time_to_work", "citizen", "married", "disability", *POSITION_COLUMNS,
     )
-    fact = star.stamp_load_time(with_sequential_ids(facts, fixed=True), run_time)
+    fact = star.stamp_load_time(with_sequential_ids(facts), run_time)
     counts = {}
     if warehouse is not None:
         for dimension, _ in DIMENSIONS:
@@ -103,7 +104,7 @@ def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dimension values numbered 1.. per dimension in code-point order; also written per dimension."""
     keys = materialize(star.dimension_keys(star.dimension_values(clean_table(spark, data_dir))))
-    warehouse = Warehouse(root=run_folder(spark, "dimensions"))
+    warehouse = Warehouse(root=published_folder(spark, data_dir))
     for dimension, _ in DIMENSIONS:
         warehouse.write(star.dimension_table(keys, dimension), dimension_table(dimension))
     return read_dimensions(spark, warehouse)
@@ -132,7 +133,7 @@ def build_star_schema(spark: SparkSession, data_dir: str, run_time=None) -> Data
     The clean rows are derived once and checkpointed, since both the
     dimension values and the lookups read them.
     """
-    warehouse = Warehouse(root=run_folder(spark, "star"))
+    warehouse = Warehouse(root=published_folder(spark, data_dir))
     return build_star(clean_table(spark, data_dir, durable=True), warehouse, run_time or now()).fact
 
 
@@ -167,7 +168,7 @@ def dimension_upsert(spark: SparkSession, data_dir: str, run_time=None) -> DataF
     """The existing registry with new clean category values added under new keys; written back."""
     registry = load(spark, data_dir, "dimension_registry")
     merged = star.dimension_upsert(registry, star.dimension_values(clean_table(spark, data_dir)), run_time or now())
-    warehouse = Warehouse(root=run_folder(spark, "registry"))
+    warehouse = Warehouse(root=published_folder(spark, data_dir))
     warehouse.write(merged, "dimension_registry")
     return warehouse.read(spark, "dimension_registry")
 
@@ -240,7 +241,7 @@ def append_keyed(
         if warehouse.exists(spark, table):
             top = warehouse.read(spark, table).agg(F.max(key)).first()[0] or 0
     keyed = with_sequential_ids(df, key, start=top + 1)
-    stamped = keyed.withColumn("created_at", F.lit(now()).cast("timestamp_ntz"))
+    stamped = keyed.withColumn("created_at", time_literal(now()))
     return warehouse.write(stamped, table, mode="append")
 
 

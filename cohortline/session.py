@@ -8,6 +8,7 @@ folder taken and set.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -20,8 +21,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    folder = conf or tempfile.mkdtemp(prefix="cohortline-checkpoint-")
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="cohortline-checkpoint-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
 
@@ -32,6 +36,19 @@ def run_folder(spark: SparkSession, label: str = "run") -> str:
     return f"{root}/cohortline/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def published_folder(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the tables published from one data folder, the same in every run.
+
+    It lies in the folder named by ``spark.checkpoint.dir``, so a later run of
+    a job replaces the table an earlier one published. Without that setting it
+    lasts as long as the session's own checkpoint folder.
+    """
+    root = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+    name = data_dir.rstrip("/").rsplit("/", 1)[-1]
+    digest = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{root}/cohortline/published/{name}-{digest}"
+
+
 # Session settings the jobs are designed for on a large cluster; pass them to
 # ``SparkSession.builder.config(...)``. Adaptive execution coalesces small
 # shuffle partitions and splits skewed join partitions at run time; the

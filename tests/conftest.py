@@ -1,7 +1,6 @@
 import os
 import sys
 import tempfile
-from datetime import datetime
 
 import pytest
 from pyspark.sql import SparkSession
@@ -9,8 +8,8 @@ from pyspark.sql import SparkSession
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
-
-from cohortline.schema import RAW_SCHEMA
+# Spark's Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, *filter(None, [os.environ.get("PYTHONPATH")])])
 
 
 @pytest.fixture(scope="session")
@@ -42,14 +41,3 @@ def small_dir(data_root):
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="cohortline-case-")
-
-
-def raw_frame(spark, rows, header, source_file="test.csv"):
-    """Raw survey rows from CSV-like tuples: header names the answer columns given."""
-    records = []
-    for i, values in enumerate(rows, start=1):
-        given = dict(zip(header, values))
-        record = [source_file, i, datetime(2031, 1, 1, 0, 0, i % 60)]
-        record += [given.get(c) for c in RAW_SCHEMA.fieldNames()[3:]]
-        records.append(tuple(record))
-    return spark.createDataFrame(records, RAW_SCHEMA)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import raw_frame
+from survey_frames import raw_frame
 from cohortline.functions.missing import MISSING_TOKENS
 from cohortline.operators import cleaning
 from cohortline.plans.common import cleaned_rows

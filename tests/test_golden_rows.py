@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import raw_frame
+from survey_frames import raw_frame
 from cohortline.operators import enrich, marts, star
 from cohortline.plans.common import clean_rows
 

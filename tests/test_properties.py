@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import raw_frame
+from survey_frames import raw_frame
 from cohortline.operators.dedup import dedup_employed
 from cohortline.plans.batches import refresh
 from cohortline.plans.common import clean_rows, cleaned_rows, survey_rows
