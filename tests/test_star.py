@@ -40,7 +40,7 @@ def test_star_round_trip_restores_clean_rows(spark, clean, scratch):
     fact = warehouse.read(spark, "fact_population")
     assert fact.count() == clean.count()
     assert sorted(r.id for r in fact.select("id").collect()) == list(range(1, clean.count() + 1))
-    assert fact.where(F.col("created_at") != F.lit(RUN_TIME)).count() == 0
+    assert {r[0] for r in fact.select(F.col("created_at").cast("string")).distinct().collect()} == {"2031-04-01 12:00:00"}
     restored = star.restore_from_star(fact, read_dimensions(spark, warehouse))
     assert restored.exceptAll(clean).count() == 0 and clean.exceptAll(restored).count() == 0
     assert result.counts["fact_population"] == clean.count()
