@@ -175,24 +175,24 @@ def restore_from_star(fact: DataFrame, keys: DataFrame, dimensions: Sequence[tup
     return out.withColumn("age", F.col("age").cast("bigint")).select(*CLEAN_COLUMNS)
 
 
-def dimension_upsert(registry: DataFrame, values: DataFrame, run_time) -> DataFrame:
-    """Merge new category values into an existing key registry.
+def new_registry_rows(registry: DataFrame, values: DataFrame, run_time) -> DataFrame:
+    """Registry rows for category values that have none yet.
 
-    Every registry row is kept as it is. A value with no registry row of its
-    dimension gets the dimension's largest id (0 if none) plus its rank among
+    A new value gets its dimension's largest id (0 if none) plus its rank among
     the added values in code-point order, and ``created_at`` = run time.
     """
     new_values = values.join(registry.select("dimension", "value_text"), ["dimension", "value_text"], "left_anti")
     top = registry.groupBy("dimension").agg(F.max("id").alias("_top"))
     w = Window.partitionBy("dimension").orderBy("value_text")
-    added = (
-        new_values.join(top, "dimension", "left")
-        .select(
-            "dimension",
-            (F.coalesce(F.col("_top"), F.lit(0)) + F.row_number().over(w)).cast("bigint").alias("id"),
-            "value_text",
-            time_literal(run_time).alias("created_at"),
-        )
+    return new_values.join(top, "dimension", "left").select(
+        "dimension",
+        (F.coalesce(F.col("_top"), F.lit(0)) + F.row_number().over(w)).cast("bigint").alias("id"),
+        "value_text",
+        time_literal(run_time).alias("created_at"),
     )
+
+
+def dimension_upsert(registry: DataFrame, values: DataFrame, run_time) -> DataFrame:
+    """An existing key registry, every row as it is, with the rows of new category values added."""
     kept = registry.select("dimension", F.col("id").cast("bigint"), "value_text", F.col("created_at").cast("timestamp_ntz"))
-    return kept.unionByName(added)
+    return kept.unionByName(new_registry_rows(registry, values, run_time))

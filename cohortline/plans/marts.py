@@ -67,29 +67,61 @@ def cohort_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart_ops.cohort_profile(enrich.population_banded(clean_table(spark, data_dir)))
 
 
-def cohort_summary(enriched: DataFrame) -> DataFrame:
-    """Partial sums for all five marts in one grouped pass over the enriched table.
+def cohort_totals(enriched: DataFrame) -> DataFrame:
+    """Counts and sums behind the five marts, one row per cohort, in one grouped pass.
 
-    One row per cohort: counts and sums behind every mart's metric. The five
-    marts are then small projections and re-aggregations of this table, so
-    the enriched rows are scanned and shuffled once instead of five times.
+    Totals of separate sets of rows can be added up (``add_totals``), so marts
+    can follow new rows without reading the old ones.
     """
     pw = F.col("paid_worker")
     pc = pw & (F.col("time_to_work") > 0)
-    cs = commute_stress(F.col("time_to_work"), F.col("hrs_work"), F.col("age_group"))
-    es = employment_stress(F.col("income"), F.col("hrs_work"), F.col("age_group"))
     return enriched.groupBy(*COHORT).agg(
         F.count(F.lit(1)).alias("respondents"),
         F.count_if(F.col("age_group") == "child").alias("children"),
         F.count_if(pw).alias("paid_workers"),
         F.count_if(pc).alias("paid_commuters"),
-        F.avg(F.when(pw, F.col("income"))).alias("mean_income"),
-        F.avg(F.when(pw, F.col("hrs_work"))).alias("mean_hours"),
-        F.avg(F.when(pc, cs)).alias("mean_commute_stress"),
-        F.avg(F.when(pc, es)).alias("mean_employment_stress"),
+        F.sum(F.when(pw, F.col("income"))).alias("income"),
+        F.sum(F.when(pw, F.col("hrs_work"))).alias("hours"),
+        F.sum(F.when(pc, commute_stress(F.col("time_to_work"), F.col("hrs_work"), F.col("age_group")))).alias(
+            "commute_stress"
+        ),
+        F.sum(F.when(pc, employment_stress(F.col("income"), F.col("hrs_work"), F.col("age_group")))).alias(
+            "employment_stress"
+        ),
     )
 
 
+def add_totals(totals: DataFrame) -> DataFrame:
+    """Totals of several sets of rows added up per cohort."""
+    names = ["respondents", "children", "paid_workers", "paid_commuters"]
+    names += ["income", "hours", "commute_stress", "employment_stress"]
+    return totals.groupBy(*COHORT).agg(*[F.sum(c).alias(c) for c in names])
+
+
+def summary_of_totals(totals: DataFrame) -> DataFrame:
+    """Counts and means per cohort, the input of ``marts_from_summary``."""
+    return totals.select(
+        *COHORT,
+        "respondents",
+        "children",
+        "paid_workers",
+        "paid_commuters",
+        F.try_divide("income", "paid_workers").alias("mean_income"),
+        F.try_divide("hours", "paid_workers").alias("mean_hours"),
+        F.try_divide("commute_stress", "paid_commuters").alias("mean_commute_stress"),
+        F.try_divide("employment_stress", "paid_commuters").alias("mean_employment_stress"),
+    )
+
+
+def cohort_summary(enriched: DataFrame) -> DataFrame:
+    """Counts and means per cohort from one grouped pass over the enriched table.
+
+    The five marts are small projections of this table, so the enriched rows
+    are scanned and shuffled once instead of five times.
+    """
+    return summary_of_totals(cohort_totals(enriched))
+
+
 def marts_from_summary(summary: DataFrame) -> dict[str, DataFrame]:
     """The five marts, unordered, from ``cohort_summary``'s table."""
     def cohort_mart(count_col: str, mean_col: str, out: str, places: int) -> DataFrame:
@@ -118,6 +150,12 @@ def sort_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart_ops.marts_listing(marts_from_summary(summary))
 
 
+def publish_summary(summary: DataFrame, warehouse: Warehouse) -> dict[str, int]:
+    """Write the five marts in their published orders, replacing them; rows written per table."""
+    marts = marts_from_summary(materialize(summary))
+    return {table: warehouse.write(mart_ops.sort_mart(mart, table), table) for table, mart in marts.items()}
+
+
 def publish_marts(enriched: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     """Write the enriched table (ordered by income) and the five marts, replacing them.
 
@@ -128,10 +166,7 @@ def publish_marts(enriched: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     spark = enriched.sparkSession
     counts = {ENRICHED_TABLE: warehouse.write(mart_ops.sort_by_income(enriched), ENRICHED_TABLE)}
     written = warehouse.read(spark, ENRICHED_TABLE)
-    summary = materialize(cohort_summary(written))
-    for table, mart in marts_from_summary(summary).items():
-        counts[table] = warehouse.write(mart_ops.sort_mart(mart, table), table)
-    return counts
+    return counts | publish_summary(cohort_summary(written), warehouse)
 
 
 def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:

@@ -18,8 +18,8 @@ CATEGORY_COLUMNS = ["employment", "race", "gender", "lang", "edu", "birth_qrtr",
 
 
 def earliest_announcements(manifest: DataFrame) -> DataFrame:
-    """One manifest row per file: the one with the earliest ``landed_at``."""
-    first = F.min_by(F.struct("batch_id", "landed_at", "origin", "header"), F.col("landed_at"))
+    """One manifest row per file: the earliest ``landed_at``, then the smallest batch and origin."""
+    first = F.min(F.struct("landed_at", "batch_id", "origin", "header"))
     return manifest.groupBy("file_name").agg(first.alias("_m")).select("file_name", "_m.*")
 
 

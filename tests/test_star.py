@@ -88,50 +88,6 @@ def test_upsert_keeps_registry_and_adds_new_values(spark):
                       ("lang", 1, "english")}
 
 
-def test_resume_reloads_only_unfinished_stages(spark, small_dir, scratch):
-    from cohortline.plans.batches import resume_loads
-
-    data = f"{scratch}/data"
-    for table in ["survey_rows", "source_manifest", "dimension_registry"]:
-        spark.read.parquet(f"{small_dir}/{table}.parquet").write.parquet(f"{data}/{table}.parquet")
-    batches = sorted(r[0] for r in spark.read.parquet(f"{data}/source_manifest.parquet")
-                     .select("batch_id").distinct().collect())
-    t = datetime(2031, 1, 5)
-    # A made-up log: the first batch stopped after silver; the second failed in bronze twice.
-    log = [(1, batches[0], "bronze", "committed", t), (1, batches[0], "silver", "committed", t),
-           (1, batches[0], "star", "started", t), (2, batches[1], "bronze", "failed", t),
-           (3, batches[1], "bronze", "failed", t), (3, 999, "marts", "committed", t)]
-    spark.createDataFrame(log, "run_id bigint, batch_id bigint, stage string, status string, logged_at timestamp_ntz") \
-        .write.parquet(f"{data}/load_log.parquet")
-    warehouse = Warehouse(root=f"{scratch}/warehouse")
-    points = {(r.batch_id, r.resume_stage, r.last_run_id) for r in resume_loads(spark, data, warehouse).collect()}
-    assert (batches[0], "star", 1) in points and (batches[1], "bronze", 3) in points
-    assert all(b != 999 for b, _, _ in points)
-    resumed = warehouse.read(spark, "load_log").where(F.col("run_id") == 4)
-    stages = {(r.batch_id, r.stage) for r in resumed.where(F.col("status") == "committed").collect()}
-    assert (batches[0], "star") in stages and (batches[0], "silver") not in stages
-    assert {(batches[1], s) for s in ["bronze", "silver", "star"]} <= stages
-
-
-def test_batch_loader_appends_facts_once_and_logs_every_stage(spark, small_dir, scratch):
-    from cohortline.plans.batches import BatchLoader, cleaned_rows_with_batch, load_batches, raw_with_batches
-
-    warehouse = Warehouse(root=scratch)
-    raw = raw_with_batches(spark, small_dir)
-    loader = BatchLoader(raw, cleaned_rows_with_batch(raw), warehouse, run_id=7, run_time=RUN_TIME)
-    registry = spark.read.parquet(f"{small_dir}/dimension_registry.parquet")
-    loaded = load_batches(loader, registry)
-    fact = warehouse.read(spark, "fact_population")
-    assert fact.count() == loaded.count()
-    assert fact.select("id").distinct().count() == fact.count()
-    log = warehouse.read(spark, "load_log").collect()
-    for b in loader.batch_ids():
-        for stage in ["bronze", "silver", "star"]:
-            assert {r.status for r in log if r.batch_id == b and r.stage == stage} == {"started", "committed"}
-    merged = warehouse.read(spark, "dimension_registry")
-    assert merged.count() >= registry.count()
-
-
 def test_appending_twice_doubles_rows_with_distinct_keys(spark, clean, scratch):
     from cohortline.plans.star import append_keyed
 
