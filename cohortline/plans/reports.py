@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from cohortline.functions.missing import is_missing
 from cohortline.functions.rounding import round_half_up
 from cohortline.operators import cleaning, profiling
+from cohortline.operators.dedup import dedup_employed
 from cohortline.operators.enrich import population_banded
 from cohortline.operators.joins import join_small, materialize
 from cohortline.operators.marts import paid_workers
 from cohortline.plans.common import CLEANED_ROWS_CTE, clean_rows, load, survey_rows
-from cohortline.schema import COHORT, FLAG_COLUMNS, RAW_ANSWER_COLUMNS, SURVEY_COLUMNS
+from cohortline.schema import CLEAN_COLUMNS, COHORT, FLAG_COLUMNS, RAW_ANSWER_COLUMNS, SURVEY_COLUMNS
 
 CATEGORY_COLUMNS = ["employment", "race", "gender", "lang", "edu", "birth_qrtr", "citizen", "married", "disability"]
 
@@ -120,6 +121,34 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_announcement(spark: SparkSession, data_dir: str, rows: DataFrame, column: str) -> DataFrame:
+    """Rows with one column of their source file's earliest announcement; null if it has none."""
+    files = earliest_announcements(load(spark, data_dir, "source_manifest"))
+    return join_small(rows, materialize(files.select(F.col("file_name").alias("source_file"), column)), "source_file")
+
+
+def quarantine_reasons_by_office(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined values per delivering office and rule; unannounced files have a null office."""
+    violations = cleaning.type_rule_violations(survey_rows(spark, data_dir))
+    # Counted per file first, so that only those few rows are joined with the offices.
+    per_file = violations.groupBy("source_file", "rule").agg(F.count(F.lit(1)).alias("rows"))
+    return _with_announcement(spark, data_dir, per_file, "origin").groupBy("origin", "rule").agg(F.sum("rows").alias("rows"))
+
+
+def cohort_income_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean income of paid workers per delivery batch and cohort, each batch deduplicated on its own.
+
+    Rows of unannounced files form a batch of their own with a null ``batch_id``.
+    """
+    tagged = _with_announcement(spark, data_dir, survey_rows(spark, data_dir), "batch_id")
+    compared = ["batch_id", *CLEAN_COLUMNS, "interview_note"]
+    cleaned = cleaning.clean_chain(tagged.where(cleaning.passes_type_rules())).select(*compared)
+    workers = paid_workers(population_banded(dedup_employed(cleaned, compared)))
+    return workers.groupBy("batch_id", *COHORT).agg(
+        F.count(F.lit(1)).alias("paid_workers"), round_half_up(F.avg("income"), 0).alias("average_income")
+    )
+
+
 def source_manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file of either table: announced?, its batch, rows, missing and extra header columns."""
     manifest = earliest_announcements(load(spark, data_dir, "source_manifest"))
@@ -203,6 +232,35 @@ SELECT source_file, rule, count(*) AS "rows", min(value) AS example FROM (
 ) GROUP BY source_file, rule
 """
 
+_ANNOUNCED_CTE = """,
+announced AS (
+  SELECT file_name, batch_id, origin FROM source_manifest
+  QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY landed_at, batch_id, origin) = 1
+)
+"""
+QUARANTINE_REASONS_BY_OFFICE_SQL = CLEANED_ROWS_CTE + _ANNOUNCED_CTE + """
+SELECT origin, rule, count(*) AS "rows" FROM (
+  SELECT source_file, unnest([
+    CASE WHEN missing_age THEN 'missing_age' END, CASE WHEN bad_age THEN 'bad_age' END,
+    CASE WHEN bad_income THEN 'bad_income' END, CASE WHEN bad_hrs_work THEN 'bad_hrs_work' END,
+    CASE WHEN bad_time_to_work THEN 'bad_time_to_work' END]) AS rule
+  FROM typed
+) LEFT JOIN announced ON source_file = file_name
+WHERE rule IS NOT NULL GROUP BY origin, rule
+"""
+COHORT_INCOME_BY_BATCH_SQL = CLEANED_ROWS_CTE + _ANNOUNCED_CTE + """
+SELECT batch_id, gender, edu, race,
+  CASE WHEN age < 16 THEN 'child' WHEN age < 18 THEN 'adolescent' WHEN age < 30 THEN 'young_adult'
+       WHEN age < 65 THEN 'adult' ELSE 'senior' END AS age_group,
+  count(*) AS paid_workers, CAST(round(CAST(avg(income) AS DECIMAL(38,9)), 0) AS DOUBLE) AS average_income
+FROM (
+  SELECT DISTINCT batch_id, chain.* EXCLUDE (source_file, line_no)
+  FROM chain LEFT JOIN announced ON source_file = file_name
+  WHERE employment = 'employed' AND hrs_work > 0 AND income > 0
+)
+GROUP BY ALL
+"""
+
 CLEANING_AUDIT_SQL = CLEANED_ROWS_CTE + """,
 v AS (SELECT * FROM typed WHERE NOT (missing_age OR bad_age OR bad_income OR bad_hrs_work OR bad_time_to_work))
 SELECT
