@@ -1,33 +1,29 @@
-"""Main text of web pages, from the template their host gives them.
-
-Pages of one host are filled-in copies of a template. The template is deduced
-from its elements, not written by hand:
-
-1. Every element is named by its place, the path of enclosing containers with
-   their classes. Its *occurrence vector* says how often it occurs on each page
-   of the host. Vectors are compared by digest, which adds up over pages, so a
-   host of any size is summed without bringing its pages together.
-2. Elements with the same vector form an equivalence class. A class is valid if
-   its elements occur once per page, on several pages with different content.
-   Paths nest the valid classes into the template; what lies between its
-   elements are slots.
-3. Each slot of the template is kept or dropped for the whole host. Menus,
-   headers, footers, adverts, forms, comments and the like are dropped, which
-   their elements' names tell. Of the slots without such a name, those that all
-   pages fill with the same text, or mostly with links, are furniture and
-   dropped too. The remaining slots hold the pages' own text.
-
-A page's text is what stands in its host's kept slots; if some of them lie in an
-``article`` or ``main`` element, only those. Elements outside the template, such
-as all those of a host with too few pages to compare, are judged by name.
+"""Main text of web pages, judged by what the pages of a host have in common.
+
+1. A page is cut into *blocks*, the text directly in one container. A block's
+   place is the path of enclosing containers with their classes.
+2. Menus, headers, footers, adverts, forms, comments and the like are left out,
+   which their elements' names tell. A name does not count against an element
+   that wraps the page's own text, such as a layout ``has-sidebar`` or a form
+   around the whole body.
+3. The other blocks are compared over the host. A block whose text stands in the
+   same place on nearly all of its pages is furniture, and so is a list of links
+   where nearly all pages have one, or where the place mostly holds links.
+   Repeated containers are told apart by their text, so a menu and a copyright
+   line are found among equal ``div`` elements. Pages with the same fullest block
+   are copies of one article and count once, so copies do not make it furniture.
+
+A page's text is what stands in the remaining blocks; if some of them lie in an
+``article`` or ``main`` element, only those. Hosts with too few pages to compare
+are judged by name alone.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Container, Iterator
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 import xxhash
@@ -39,7 +35,12 @@ from cohortline.operators.joins import materialize
 from cohortline.plans.common import load
 
 MIN_PAGES = 3
+NEARLY_ALL = 0.9
 LINK_SHARE = 0.5
+# An element named like furniture wraps the page's own text if it holds this many times the text outside such elements.
+WRAPPER_SHARE = 4
+# What a place holds, other than the digest of a text.
+LINKS, ANYTHING = -1, -2
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -82,12 +83,49 @@ _ENDED_BY = {
 _GROUPS = ("ul", "ol", "dl", "table")
 
 
+@dataclass(slots=True, eq=False)
+class _Mark:
+    """An element named like furniture, with the length of the unlinked text that no mark inside it covers."""
+
+    around: _Mark | None
+    certain: bool
+    wraps_main: bool = False
+    size: int = 0
+    left_out: bool = True
+
+
+@dataclass(slots=True, eq=False)
+class Block:
+    """Text directly in one container of a page."""
+
+    path: str
+    container: bool
+    in_main: bool
+    mark: _Mark | None
+    texts: list[str] = field(default_factory=list)
+    size: int = 0
+    linked: int = 0
+
+    @property
+    def left_out(self) -> bool:
+        mark = self.mark
+        while mark and not mark.left_out:
+            mark = mark.around
+        return mark is not None
+
+    @property
+    def is_links(self) -> bool:
+        return self.container and self.linked > 0 and self.linked >= LINK_SHARE * self.size
+
+    @property
+    def digest(self) -> int:
+        return xxhash.xxh64_intdigest(" ".join("".join(self.texts).split()).encode("utf-8", "replace")) >> 1
+
+
 @dataclass(slots=True)
 class _Element:
     name: str
-    path: str
-    left_out: bool
-    in_main: bool
+    block: Block
     in_link: bool
 
 
@@ -110,20 +148,57 @@ def _end_open_item(stack: list[_Element], starting: str) -> None:
             return
 
 
-def page_pieces(page: str) -> Iterator[tuple[_Element, str]]:
-    """The page's text in order, each piece with the element around it; a line feed marks block edges.
+def _spare_wrappers(blocks: list[Block], marks: list[_Mark]) -> None:
+    """Lift the marks of elements that hold most of the page's own text, largest first."""
+    free = 0
+    has_main = False
+    for block in blocks:
+        if block.mark:
+            block.mark.size += block.size - block.linked
+        else:
+            free += block.size - block.linked
+            has_main |= block.in_main
+    for wraps_main in (True, False):
+        open_marks = [m for m in marks if not m.certain and m.wraps_main == wraps_main]
+        while open_marks and (wraps_main or not has_main):
+            mark = max(open_marks, key=lambda m: m.size)
+            if mark.size <= free * (1 if wraps_main else WRAPPER_SHARE):
+                break
+            mark.left_out = False
+            open_marks.remove(mark)
+            if mark.around:
+                mark.around.size += mark.size
+            else:
+                free += mark.size
+
+
+def page_blocks(page: str) -> tuple[list[Block], list[tuple[Block, str]]]:
+    """The page's blocks, and its text in order, each piece with its block; a line feed marks block edges.
 
     Unclosed elements end with the element around them, as browsers have it.
     """
-    stack = [_Element("", "", False, False, False)]
+    blocks = [Block("", True, False, None)]
+    marks: list[_Mark] = []
+    pieces: list[tuple[Block, str]] = []
+    stack = [_Element("", blocks[0], False)]
+
+    def add(text: str) -> None:
+        element = stack[-1]
+        block, size = element.block, len(text.strip())
+        block.texts.append(text)
+        block.size += size
+        if element.in_link:
+            block.linked += size
+        pieces.append((block, text))
+
     at = 0
     for tag in _MARKUP.finditer(page):
         if tag.start() > at:
-            yield stack[-1], html.unescape(page[at : tag.start()])
+            add(html.unescape(page[at : tag.start()]))
         at = tag.end()
         name = (tag["name"] or "").lower()
         if name not in INLINE and (name or tag["opaque"]):
-            yield stack[-1], "\n"
+            add("\n")
         if not name:
             continue
         if tag["close"]:
@@ -136,107 +211,118 @@ def page_pieces(page: str) -> Iterator[tuple[_Element, str]]:
         if name not in INLINE:
             _end_open_item(stack, name)
         around = stack[-1]
+        block = around.block
         described, left_out = _describe(name, tag["attributes"])
-        stack.append(
-            _Element(
-                name,
-                around.path if name in CONTENT and described == name else f"{around.path}/{described}",
-                around.left_out or left_out,
-                around.in_main or name in MAIN,
-                around.in_link or name == "a",
-            )
-        )
+        mark = block.mark
+        if left_out and not (mark and mark.certain):
+            mark = _Mark(mark, name in LEFT_OUT and name != "form")
+            marks.append(mark)
+        if name in MAIN or name == "h1":
+            wrapper = mark
+            while wrapper and not wrapper.wraps_main:
+                wrapper.wraps_main = True
+                wrapper = wrapper.around
+        if name not in CONTENT or mark is not block.mark or (described != name and name not in INLINE):
+            block = Block(f"{block.path}/{described}", name not in CONTENT or name in _GROUPS, block.in_main or name in MAIN, mark)
+            blocks.append(block)
+        stack.append(_Element(name, block, around.in_link or name == "a"))
     if at < len(page):
-        yield stack[-1], html.unescape(page[at:])
+        add(html.unescape(page[at:]))
+    _spare_wrappers(blocks, marks)
+    return blocks, pieces
+
 
+def _fullest(blocks: list[Block]) -> Block | None:
+    """The block with most unlinked text, of those not left out by name."""
+    own = [b for b in blocks if b.size > b.linked and not b.left_out]
+    return max(own, key=lambda b: b.size - b.linked, default=None)
 
-def main_text(page: str | None, template: dict[str, bool] | None = None) -> str:
-    """The article of a page, given which slots of its host's template are kept.
+
+def main_text(page: str | None, furniture: Container[tuple[str, int]] = ()) -> str:
+    """The article of a page, given its host's furniture as places with what they hold.
 
     White space inside blocks is one space, and blocks are joined by one space.
     """
-    template = template or {}
-    pieces = [(e, t) for e, t in page_pieces(page or "") if template.get(e.path, not e.left_out)]
-    if any(e.in_main for e, _ in pieces):
-        pieces = [(e, t) for e, t in pieces if e.in_main]
-    return " ".join("".join(t for _, t in pieces).split())
+    blocks, pieces = page_blocks(page or "")
+    fullest = _fullest(blocks) if furniture else None
 
+    def is_kept(block: Block) -> bool:
+        if block.left_out:
+            return False
+        if not furniture or block.in_main or not block.size:
+            return True
+        if block.is_links and block is not fullest and (block.path, LINKS) in furniture:
+            return False
+        return (block.path, block.digest) not in furniture
+
+    kept = {b for b in blocks if is_kept(b)}
+    if any(b.in_main for b in kept):
+        kept = {b for b in kept if b.in_main}
+    return " ".join("".join(t for b, t in pieces if b in kept).split())
 
-_SLOTS = (
-    "host string, path string, occurrences int, page bigint, text bigint, characters bigint, linked bigint, "
-    "left_out boolean, in_main boolean"
-)
 
+_PLACES = "host string, path string, holds bigint, article bigint, occurrences int, characters bigint, linked bigint"
 
-def page_slots(pages: DataFrame) -> DataFrame:
-    """For rows ``(host, html)``, one row per page and named place, with digests and sizes of the text there."""
 
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def page_places(pages: DataFrame) -> DataFrame:
+    """For rows ``(host, html)``, what each place of a page holds: a text's digest, ``LINKS``, and ``ANYTHING`` for all of it.
+
+    ``article`` is the digest of the page's fullest block. A row without a path
+    stands for the page. Blocks that the host has no say in are left out.
+    """
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema(
-            [("host", pa.string()), ("path", pa.string()), ("occurrences", pa.int32())]
-            + [(c, pa.int64()) for c in ("page", "text", "characters", "linked")]
-            + [(c, pa.bool_()) for c in ("left_out", "in_main")]
+            [("host", pa.string()), ("path", pa.string()), ("holds", pa.int64()), ("article", pa.int64())]
+            + [("occurrences", pa.int32()), ("characters", pa.int64()), ("linked", pa.int64())]
         )
         for batch in batches:
             rows = []
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
-                places: dict[str, list] = {}
-                page = page.as_py() or ""
-                last = None
-                for element, text in page_pieces(page):
-                    place = places.setdefault(element.path, [0, [], 0, element.left_out, element.in_main])
-                    place[0] += element.path != last
-                    last = element.path
-                    place[1].append(text)
-                    place[2] += len(text.strip()) if element.in_link else 0
-                digest = xxhash.xxh64_intdigest(page.encode("utf-8", "replace")) >> 24
-                for path, (count, texts, linked, *named) in places.items():
-                    text = " ".join("".join(texts).split())
-                    if text:
-                        content = xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) >> 1
-                        rows.append((host, path, count, digest, content, len(text), linked, *named))
+                blocks, _ = page_blocks(page.as_py() or "")
+                fullest = _fullest(blocks)
+                if fullest is None:
+                    continue
+                article = xxhash.xxh64_intdigest((page.as_py() or "").encode("utf-8", "replace")) >> 1
+                rows.append((host, None, ANYTHING, article, 1, 0, 0))
+                held: dict[tuple[str, int], list[int]] = {}
+                for block in blocks:
+                    if block.size and not block.in_main and not block.left_out:
+                        for holds in (block.digest, ANYTHING):
+                            sums = held.setdefault((block.path, holds), [0, 0, 0])
+                            sums[0] += 1
+                            sums[1] += block.size
+                            sums[2] += block.linked
+                rows += [(host, path, holds, article, *sums) for (path, holds), sums in held.items()]
             columns = zip(*rows) if rows else [[]] * len(schema)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
-    return pages.select("host", "html").mapInArrow(slots, _SLOTS)
+    return pages.select("host", "html").mapInArrow(places, _PLACES)
 
 
-def host_templates(pages: DataFrame) -> DataFrame:
-    """``host, template``: the slots of each host's template as an array of ``path, kept``.
-
-    The unnamed slot with most unlinked text is always kept, so a host whose
-    pages are all copies keeps their text.
-    """
-    elements = (
-        page_slots(pages)
-        .groupBy("host", "path")
+def host_furniture(pages: DataFrame) -> DataFrame:
+    """``host, furniture``: the places of each host that hold furniture, as an array of ``path, holds``."""
+    common = materialize(
+        page_places(pages)
+        .groupBy("host", "path", "holds")
         .agg(
-            F.sum((F.col("page") * F.col("occurrences")).cast("decimal(20,0)")).alias("vector"),
+            F.count_distinct("article").alias("articles"),
             F.max("occurrences").alias("most"),
-            F.count(F.lit(1)).alias("pages"),
-            (F.min("page") != F.max("page")).alias("pages_differ"),
-            (F.min("text") == F.max("text")).alias("constant"),
             F.sum("characters").alias("characters"),
             F.sum("linked").alias("linked"),
-            F.bool_or("left_out").alias("left_out"),
-            F.bool_or("in_main").alias("in_main"),
         )
+        .where(F.col("articles") >= MIN_PAGES)
     )
-    # Paths with one vector are a class. Its members occur on the same pages, so the class is valid as a whole.
-    classes = (
-        elements.where((F.col("most") == 1) & (F.col("pages") >= MIN_PAGES) & F.col("pages_differ"))
-        .groupBy("host", "vector")
-        .agg(F.collect_list(F.struct("path", "constant", "characters", "linked", "left_out", "in_main")).alias("slots"))
-    )
-    slots = classes.select("host", F.inline("slots"))
-    own_text = F.when(~F.col("left_out"), F.struct(F.col("characters") - F.col("linked"), "path"))
-    fullest = slots.groupBy("host").agg(F.max_by("path", own_text).alias("fullest"))
-    furniture = F.col("constant") | (F.col("linked") >= LINK_SHARE * F.col("characters"))
-    kept = ~F.col("left_out") & (F.col("in_main") | ~furniture | (F.col("path") == F.col("fullest")))
+    hosts = common.where(F.col("path").isNull()).select("host", F.col("articles").alias("all_articles"))
+    mostly_links = (F.col("most") == 1) & (F.col("linked") >= LINK_SHARE * F.col("characters"))
+    on_nearly_all = F.col("articles") >= MIN_PAGES
     return (
-        slots.join(fullest, "host")
+        common.where(F.col("path").isNotNull())
+        .join(hosts, "host")
+        .where(F.when(F.col("holds") == ANYTHING, mostly_links).otherwise(on_nearly_all))
+        .select("host", "path", F.when(F.col("holds") == ANYTHING, LINKS).otherwise(F.col("holds")).alias("holds"))
         .groupBy("host")
-        .agg(F.collect_list(F.struct("path", F.coalesce(kept, F.lit(False)).alias("kept"))).alias("template"))
+        .agg(F.collect_set(F.struct("path", "holds")).alias("furniture"))
     )
 
 
@@ -248,17 +334,17 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     rows each get their text. Nothing is cut from long pages.
     """
     host, _ = host_and_path(F.col("url"))
-    templates = materialize(host_templates(pages.select(host.alias("host"), "html")))
+    furniture = materialize(host_furniture(pages.select(host.alias("host"), "html")))
     rows = pages.select(
         F.struct(*[pages[f"`{c}`"] for c in pages.columns if c != "html"]).alias("row"), host.alias("host"), "html"
     )
-    joined = rows.join(templates, "host", "left").select("row", "html", "template")
+    joined = rows.join(furniture, "host", "left").select("row", "html", "furniture")
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [
-                main_text(page.as_py(), {slot["path"]: slot["kept"] for slot in template.as_py() or ()})
-                for page, template in zip(batch.column("html"), batch.column("template"))
+                main_text(page.as_py(), {(place["path"], place["holds"]) for place in places.as_py() or ()})
+                for page, places in zip(batch.column("html"), batch.column("furniture"))
             ]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(found, pa.string())], names=["row", "text"])
 
