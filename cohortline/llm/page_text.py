@@ -283,7 +283,7 @@ def page_places(pages: DataFrame) -> DataFrame:
                 fullest = _fullest(blocks)
                 if fullest is None:
                     continue
-                article = xxhash.xxh64_intdigest((page.as_py() or "").encode("utf-8", "replace")) >> 1
+                article = fullest.digest
                 rows.append((host, None, ANYTHING, article, 1, 0, 0))
                 held: dict[tuple[str, int], list[int]] = {}
                 for block in blocks:
@@ -315,7 +315,7 @@ def host_furniture(pages: DataFrame) -> DataFrame:
     )
     hosts = common.where(F.col("path").isNull()).select("host", F.col("articles").alias("all_articles"))
     mostly_links = (F.col("most") == 1) & (F.col("linked") >= LINK_SHARE * F.col("characters"))
-    on_nearly_all = F.col("articles") >= MIN_PAGES
+    on_nearly_all = F.col("articles") >= NEARLY_ALL * F.col("all_articles")
     return (
         common.where(F.col("path").isNotNull())
         .join(hosts, "host")
