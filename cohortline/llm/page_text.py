@@ -288,7 +288,7 @@ def page_places(pages: DataFrame) -> DataFrame:
                 held: dict[tuple[str, int], list[int]] = {}
                 for block in blocks:
                     if block.size and not block.in_main and not block.left_out:
-                        for holds in (block.digest, ANYTHING):
+                        for holds in (block.digest, ANYTHING, *([LINKS] if block.is_links else [])):
                             sums = held.setdefault((block.path, holds), [0, 0, 0])
                             sums[0] += 1
                             sums[1] += block.size
