@@ -18,95 +18,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortline.llm.labelled_sites import labelled_sites
 from cohortline.llm.text import packed
 from cohortline.plans.common import load
 
 NGRAM_LENGTHS = (3, 4)
 FEATURES = 1 << 16
 
-# Labelled training URLs, invented for this table: hosts and paths of ordinary sites and of gambling,
-# pharmacy, adult, link-farm and tracking sites. Reserved example names only.
-ALLOWED_URLS = """
-www.city-library.example.org/opening-hours
-library.example.net/catalogue/history
-news.example.com/politics/2021/budget-vote
-news.example.org/en/world/4711
-www.daily-herald.example.com/sport/results
-blog.garden-notes.example.net/spring/tomatoes
-blog.traveller.example.com/en/2201
-blog.home-baking.example.org/bread/rye.html
-university.example.org/physics/lectures/3
-www.science-weekly.example.net/articles/118.html
-docs.example.com/manual/install
-docs.software.example.org/en/reference/strings
-m.weather.example.com/de/4410
-m.recipes.example.net/fr/soup
-m.local-news.example.org/es/9120
-museum.example.org/exhibitions/2019
-www.hospital.example.com/visitors/parking
-health.example.org/advice/sleep
-school.example.net/timetable/term-2
-www.town-council.example.org/minutes/41
-forum.woodwork.example.com/thread/5521
-forum.example.net/de/7712.html
-www.encyclopedia.example.org/wiki/River
-history.example.com/en/medieval/trade
-music.example.net/reviews/886
-www.book-club.example.org/reading-list
-theatre.example.com/programme/autumn
-www.chess.example.net/openings/english
-maps.example.org/routes/coast
-www.railway.example.com/timetable/north
-astronomy.example.net/planets/saturn
-www.birds.example.org/species/heron
-cooking.example.com/fr/1450.html
-www.language-course.example.net/es/lesson/12
-open-data.example.org/tables/rainfall
-www.parliament.example.com/debates/1998
-law.example.net/en/statutes/77
-www.farming.example.org/de/3321
-photo.example.com/albums/mountains
-www.cycling.example.net/routes/8865
-education.example.net/en/courses
-translation.example.com/de/tools
-national-archive.example.org/collections
-station.example.net/fr/arrivals
-thinking.example.com/essays/12
-weather-station.example.net/en/9027
-mathematics.example.com/proofs/4
-another-paper.example.net/es/letters
-""".split()
-BLOCKED_URLS = """
-www.best-casino.example.com/bonus
-casino-royal.example.net/en/slots
-casino-win-big.example.org/jackpot
-online-casino.example.com/de/free-spins
-poker-bonus.example.net/win/cash
-www.free-bets-now.example.com/odds
-free-bets.example.org/betting/tips
-bets-online.example.net/win/2
-cheap-pills.example.com/order/viagra
-www.cheap-pills-shop.example.net/buy
-cheap-meds.example.org/pills/discount
-pills-no-prescription.example.com/en/1
-adult-x.example.net/videos/hot
-www.adult-xxx.example.com/cams
-xxx-adult.example.org/free/22
-adult-dating.example.net/girls
-spam-farm.example.com/links/1
-link-farm.example.net/spam/seo
-www.spam-links.example.org/farm/99
-seo-spam.example.com/backlinks/cheap
-ads-track.example.net/click
-ads-tracker.example.com/pixel
-track-ads.example.org/redirect/77
-www.ads-server.example.net/banner/track
-payday-loans.example.com/cash/fast
-win-free-phone.example.net/prize
-crypto-doubler.example.org/invest/now
-replica-watches.example.com/cheap/buy
-""".split()
-
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -169,8 +87,7 @@ def _features(host: Column, path: Column) -> Column:
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """The built-in training table ``(url, blocked)``."""
-    rows = [(f"https://{u}", 0.0) for u in ALLOWED_URLS] + [(f"https://{u}", 1.0) for u in BLOCKED_URLS]
-    return spark.createDataFrame(rows, "url string, blocked double")
+    return spark.createDataFrame(labelled_sites(), "kind string, url string, blocked double").drop("kind")
 
 
 def train_url_classifier(labelled: DataFrame) -> PipelineModel:
