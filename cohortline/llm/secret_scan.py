@@ -55,7 +55,7 @@ FORMAT_RULES = (
     SecretRule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     SecretRule("code_host_token", r"gh[pousr]_[A-Za-z0-9]{36}"),
-    SecretRule("url_password", r"[a-z][a-z0-9+.-]{1,15}://[^\s:/@]{1,64}:[^\s:/@]{3,64}@"),
+    SecretRule("url_password", r"[a-z][a-z0-9+.-]{1,15}://[^\s:/@]*+:[^\s:/@]{3,}+@"),
 )
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
 
