@@ -14,7 +14,8 @@ exactly, by the weighted Jaccard similarity of their shingles, each weighing as
 often as it occurs.
 
 Benchmark items are few and short. They are collected within a stated bound and
-sent to the tasks; documents are read once and never shuffled.
+sent to the tasks; documents are read once and never shuffled. A benchmark beyond
+the bound is split into parts within it, and documents are read once for each.
 """
 
 from __future__ import annotations
@@ -22,20 +23,23 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortline.llm.contents import content_digest
 from cohortline.plans.common import load
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # At similarity 0.8, about 10 of 64 bits differ, with a deviation of 3.
 RADIUS = 19
-# Bytes of benchmark text sent to the tasks; a larger benchmark is checked in several calls.
+# Bytes of benchmark text sent to a task at once; a larger benchmark is checked in parts.
 MAX_BENCHMARK_BYTES = 64 << 20
 
 MATCHES = "doc_id bigint, item_id bigint, start_word bigint, n_words bigint, similarity double"
@@ -128,15 +132,19 @@ class BenchmarkIndex:
         return best
 
 
-def benchmark_index(benchmark: DataFrame) -> BenchmarkIndex:
-    """Index of a benchmark table ``(item_id, text)``."""
-    size = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; check it in parts of at most {MAX_BENCHMARK_BYTES}")
-    index = BenchmarkIndex()
-    for item_id, text in benchmark.select("item_id", "text").distinct().orderBy("item_id", "text").collect():
+def benchmark_indexes(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
+    """Indexes of a benchmark table ``(item_id, text)``, each of at most ``MAX_BENCHMARK_BYTES`` of text or one item."""
+    total = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    items = benchmark.select("item_id", "text").distinct().orderBy("item_id", "text")
+    index, size = BenchmarkIndex(), 0
+    for item_id, text in items.collect() if total <= MAX_BENCHMARK_BYTES else items.toLocalIterator():
+        more = len((text or "").encode("utf-8", "replace"))
+        if size and size + more > MAX_BENCHMARK_BYTES:
+            yield index
+            index, size = BenchmarkIndex(), 0
         index.add(item_id, text)
-    return index
+        size += more
+    yield index
 
 
 class PassageFinder:
@@ -155,16 +163,7 @@ class PassageFinder:
         return self._index.matches(len(words), hashes, hits, self._similarity) if len(hits) else {}
 
 
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One row per document and benchmark item it contains, with the best window.
-
-    ``start_word`` and ``n_words`` locate the window. Repeated documents and
-    repeated items with different ids are each reported. Null and empty texts,
-    of documents or items, match nothing. Items of fewer than five words are
-    compared as one shingle, with documents that are just as short.
-    """
-    index = docs.sparkSession.sparkContext.broadcast(benchmark_index(benchmark))
-
+def _passages(docs: DataFrame, index: Broadcast[BenchmarkIndex], similarity: float) -> DataFrame:
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = PassageFinder(index.value, similarity)
         for batch in batches:
@@ -183,16 +182,41 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(passages, MATCHES)
 
 
-def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item; all columns and other rows stay."""
-    index = docs.sparkSession.sparkContext.broadcast(benchmark_index(benchmark))
+def _with_passages(docs: DataFrame, index: Broadcast[BenchmarkIndex], similarity: float, found: bool) -> DataFrame:
+    """The documents that contain an item of the index, or those that do not."""
 
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = PassageFinder(index.value, similarity)
         for batch in batches:
-            yield batch.filter(pa.array([not finder.find(t.as_py()) for t in batch.column("text")], pa.bool_()))
+            yield batch.filter(pa.array([bool(finder.find(t.as_py())) == found for t in batch.column("text")], pa.bool_()))
+
+    return docs.mapInArrow(chosen, docs.schema)
+
 
-    return docs.mapInArrow(clean, docs.schema)
+def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """One row per document and benchmark item it contains, with the best window.
+
+    ``start_word`` and ``n_words`` locate the window. Repeated documents and
+    repeated items with different ids are each reported. Null and empty texts,
+    of documents or items, match nothing. Items of fewer than five words are
+    compared as one shingle, with documents that are just as short.
+    """
+    context = docs.sparkSession.sparkContext
+    parts = [_passages(docs, context.broadcast(index), similarity) for index in benchmark_indexes(benchmark)]
+    return reduce(DataFrame.union, parts)
+
+
+def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``docs`` without the documents that contain a benchmark item; all columns and other rows stay."""
+    context = docs.sparkSession.sparkContext
+    parts = [context.broadcast(index) for index in benchmark_indexes(benchmark)]
+    if len(parts) == 1:
+        return _with_passages(docs, parts[0], similarity, found=False)
+    # Equal texts contain the same items, so the texts found in any part name all documents to drop.
+    texts = docs.select("text")
+    found = reduce(DataFrame.union, [_with_passages(texts, part, similarity, found=True) for part in parts])
+    dropped = found.select(content_digest(F.col("text")).alias("digest")).distinct()
+    return docs.join(dropped, content_digest(docs["text"]) == dropped["digest"], "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
