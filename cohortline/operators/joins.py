@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,3 +49,10 @@ def join_small(
     if rows <= max_broadcast_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
+
+
+def match_small(big: DataFrame, small: DataFrame, columns: list[str], how: str) -> DataFrame:
+    """Rows of ``big`` that equal a row of ``small`` in all ``columns``, null equal to null; ``left_anti``: the others."""
+    small = small.select(*[F.col(c).alias(f"_small_{c}") for c in columns])
+    same = [F.col(c).eqNullSafe(F.col(f"_small_{c}")) for c in columns]
+    return join_small(big, small, reduce(Column.__and__, same), how)

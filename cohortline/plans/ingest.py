@@ -45,6 +45,21 @@ class IngestResult:
     silver_path: str = ""
 
 
+def staged_lines(raw: DataFrame) -> DataFrame:
+    """Every raw row cleaned, with the type rules it breaks and a ``status``: ``valid`` or ``quarantined``."""
+    checked = cleaning.clean_chain(raw.withColumn("_broken", cleaning.broken_rules()))
+    return checked.select(
+        "source_file", "line_no", "received_at", *CLEAN_COLUMNS, "interview_note", "_broken",
+        F.when(F.size("_broken") > 0, F.lit("quarantined")).otherwise(F.lit("valid")).alias("status"),
+    )
+
+
+def quarantined_values(lines: DataFrame) -> DataFrame:
+    """One row per quarantined line and rule it breaks, with the offending text."""
+    broken = lines.where(F.col("status") == "quarantined")
+    return broken.select("source_file", "line_no", "received_at", F.inline("_broken"))
+
+
 def ingest(
     raw: DataFrame,
     folder: str,
@@ -76,21 +91,14 @@ def ingest(
     write_capped_csv(raw.select("source_file", "line_no", *RAW_ANSWER_COLUMNS), bronze, bronze_cap)
 
     spark = raw.sparkSession
-    checked = cleaning.clean_chain(raw.withColumn("_broken", cleaning.broken_rules()))
-    staged_rows = checked.select(
-        "source_file", "line_no", "received_at", *CLEAN_COLUMNS, "interview_note", "_broken",
-        F.when(F.size("_broken") > 0, F.lit("quarantined")).otherwise(F.lit("valid")).alias("status"),
-    )
+    staged_rows = staged_lines(raw)
     staged = Observation("staged")
     observed = staged_rows.observe(staged, F.count_if(F.col("status") == "valid").alias("valid"))
     write_staging(observed, silver, run_time, partition_by=["status"])
     counts = {"rows_before_dedup": int(staged.get["valid"])}
 
     stage = read_staging(spark, silver, staged_rows.schema)
-    violations = stage.where(F.col("status") == "quarantined").select(
-        "source_file", "line_no", "received_at", F.inline("_broken")
-    )
-    counts[QUARANTINE_TABLE] = warehouse.write(violations, QUARANTINE_TABLE)
+    counts[QUARANTINE_TABLE] = warehouse.write(quarantined_values(stage), QUARANTINE_TABLE)
 
     kept = Observation("kept")
     valid = stage.where(F.col("status") == "valid").drop("_broken", "status")

@@ -9,10 +9,15 @@ while the data is written, so no second pass is needed.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cohortline.functions.times import time_literal
+from cohortline.operators.keys import with_sequential_ids
+
 
 @dataclass
 class Warehouse:
@@ -44,6 +49,20 @@ class Warehouse:
             counted.write.mode(mode).parquet(self.path(name))
         return int(obs.get["rows"])
 
+    def append_keyed(self, df: DataFrame, name: str) -> int:
+        """Append rows to a table that gives each its ``id`` and load time by itself; rows appended.
+
+        A database assigns both (identity key, time default), so the columns are
+        left out. A Parquet store has no such defaults; the id is then the
+        table's largest plus a sequence 1..n and the time is the append's own.
+        """
+        if self.jdbc_url:
+            return self.write(df, name, mode="append")
+        spark = df.sparkSession
+        top = (self.read(spark, name).agg(F.max("id")).first()[0] or 0) if self.exists(spark, name) else 0
+        keyed = with_sequential_ids(df, "id", start=top + 1)
+        return self.write(keyed.withColumn("created_at", time_literal(datetime.now())), name, mode="append")
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """Read a whole table back."""
         if self.jdbc_url:
@@ -54,8 +73,23 @@ class Warehouse:
         return spark.read.parquet(self.path(name))
 
     def exists(self, spark: SparkSession, name: str) -> bool:
+        """Whether the table is there.
+
+        Only its absence gives False. A store that cannot be reached or read
+        raises, so that nobody takes a full table for a missing one and
+        replaces it.
+        """
+        if self.jdbc_url:
+            found = f"(SELECT table_name FROM information_schema.tables WHERE lower(table_name) = '{name.lower()}') found"
+            return not spark.read.jdbc(self.jdbc_url, found, properties=self.jdbc_properties).isEmpty()
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/[^_.]*")
+        if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path):
+            return False
         try:
-            self.read(spark, name).schema
+            self.read(spark, name)
             return True
-        except Exception:
-            return False
+        except AnalysisException as error:
+            # A write that was stopped can leave folders without a data file.
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return False
+            raise
