@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortline.functions.banding import age_group, income_category, paid_worker
 from cohortline.functions.rounding import round_half_up
 from cohortline.operators.joins import DEFAULT_BROADCAST_ROWS, materialize
+from cohortline.operators.running import totals_before
 from cohortline.schema import ENRICHED_COLUMNS
 
 
@@ -39,31 +41,6 @@ def percent_rank_window(
     return df.withColumn(out, value if places is None else round_half_up(value, places))
 
 
-def rank_histogram(df: DataFrame, partition: Sequence[str], order: str) -> DataFrame:
-    """Per (partition, value): r/(n-1), where r counts smaller values.
-
-    Nulls count as smaller than any number and equal to each other; a
-    one-row partition gets 0. The input is first reduced to one row per
-    distinct (partition, value) with map-side partial counts, so the window
-    runs over a table whose size is set by the value domain, not the row
-    count, and a key holding a third of all rows costs nothing extra.
-    """
-    counts = df.groupBy(*partition, order).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy(*partition).orderBy(F.asc_nulls_first(order)).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    whole = Window.partitionBy(*partition)
-    return (
-        counts.withColumn("_smaller", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-        .withColumn("_n", F.sum("_rows").over(whole))
-        .withColumn(
-            "_rank",
-            F.when(F.col("_n") > 1, F.col("_smaller") / (F.col("_n") - 1)).otherwise(F.lit(0.0)),
-        )
-        .select(*partition, order, "_rank")
-    )
-
-
 def percent_rank_by_histogram(
     df: DataFrame,
     partition: Sequence[str],
@@ -74,26 +51,41 @@ def percent_rank_by_histogram(
 ) -> DataFrame:
     """Percent rank equal to the window form, without one task per partition key.
 
-    The rank table is checkpointed and counted; it is broadcast when it has at
-    most ``max_broadcast_rows`` rows, and joined by shuffle (with adaptive skew
-    splitting) when the value domain is larger than that.
+    Nulls count as smaller than any number and equal to each other; a one-row
+    partition gets 0. The rows are first counted per distinct (partition,
+    value) with map-side partial counts, so a key holding a third of all rows
+    costs nothing extra. The counts are checkpointed. With at most
+    ``max_broadcast_rows`` of them, their ranks are broadcast to the rows.
+    A measure with more distinct values is ranked range by range instead and
+    joined by shuffle (with adaptive skew splitting).
     """
-    hist = materialize(rank_histogram(df, partition, order))
-    keys = list(partition) + [order]
-    renamed = hist.select(*[F.col(k).alias(f"_h_{k}") for k in keys], "_rank")
-    if hist.count() <= max_broadcast_rows:
-        renamed = F.broadcast(renamed)
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_h_{k}"))
-        cond = c if cond is None else cond & c
+    counts = materialize(df.groupBy(*partition, order).agg(F.count(F.lit(1)).alias("_rows")))
+    few = counts.count() <= max_broadcast_rows
+    if few:
+        before = Window.partitionBy(*partition).orderBy(F.asc_nulls_first(order)).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        ranked = counts.withColumn("_smaller", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    else:
+        ranked = totals_before(counts, partition, order, {"_smaller": F.col("_rows")})
+    sizes = counts.groupBy(*partition).agg(F.sum("_rows").alias("_n"))
+    sizes = sizes.select(*[F.col(k).alias(f"_n_{k}") for k in partition], "_n")
+    ranked = ranked.join(sizes, _same(partition, "_n_"))
+    rank = F.when(F.col("_n") > 1, F.col("_smaller") / (F.col("_n") - 1)).otherwise(F.lit(0.0))
+    keys = [*partition, order]
+    ranks = ranked.select(*[F.col(k).alias(f"_h_{k}") for k in keys], rank.alias("_rank"))
     value = F.col("_rank")
-    joined = df.join(renamed, cond, "inner")
+    joined = df.join(F.broadcast(ranks) if few else ranks, _same(keys, "_h_"), "inner")
     return joined.withColumn(out, value if places is None else round_half_up(value, places)).drop(
         *[f"_h_{k}" for k in keys], "_rank"
     )
 
 
+def _same(keys: Sequence[str], prefix: str) -> Column:
+    """Join condition: each key equals its prefixed counterpart, null equal to null."""
+    return reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"{prefix}{k}")) for k in keys])
+
+
 def percent_rank_by_sketch(
     df: DataFrame,
     partition: Sequence[str],
@@ -126,10 +118,6 @@ def percent_rank_by_sketch(
     renamed = sketch.select(*[F.col(k).alias(f"_s_{k}") for k in partition], "_n", "_present", "_cuts")
     if sketch.count() <= max_broadcast_rows:
         renamed = F.broadcast(renamed)
-    cond = None
-    for k in partition:
-        c = F.col(k).eqNullSafe(F.col(f"_s_{k}"))
-        cond = c if cond is None else cond & c
     value = F.col(order)
     below = F.size(F.filter(F.coalesce(F.col("_cuts"), F.array().cast("array<double>")), lambda c: c < value))
     smaller = (F.col("_n") - F.col("_present")) + below / F.lit(float(grid)) * F.col("_present")
@@ -137,7 +125,7 @@ def percent_rank_by_sketch(
         F.when(value.isNull() | (F.col("_n") <= 1), F.lit(0.0))
         .otherwise(F.least(smaller / (F.col("_n") - 1), F.lit(1.0)))
     )
-    return df.join(renamed, cond, "inner").withColumn(out, rank).drop(
+    return df.join(renamed, _same(partition, "_s_"), "inner").withColumn(out, rank).drop(
         *[f"_s_{k}" for k in partition], "_n", "_present", "_cuts"
     )
 

@@ -9,6 +9,7 @@ from cohortline.functions.rounding import round_half_up
 from cohortline.functions.scores import commute_stress, employment_stress
 from cohortline.operators import enrich
 from cohortline.operators import marts as mart_ops
+from cohortline.operators.inequality import inequality
 from cohortline.operators.joins import materialize
 from cohortline.plans.common import clean_table
 from cohortline.plans.enrichment import COMMUTE_STRESS_SQL_EXPR, EMPLOYMENT_STRESS_SQL_EXPR, ENRICHED_CTE
@@ -67,6 +68,12 @@ def cohort_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart_ops.cohort_profile(enrich.population_banded(clean_table(spark, data_dir)))
 
 
+def income_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gini coefficient of paid workers' income per race, and the share of income its top tenth earns."""
+    workers = mart_ops.paid_workers(enrich.population_banded(clean_table(spark, data_dir)))
+    return inequality(workers, "race", "income", rows="paid_workers")
+
+
 def cohort_totals(enriched: DataFrame) -> DataFrame:
     """Counts and sums behind the five marts, one row per cohort, in one grouped pass.
 
@@ -253,3 +260,15 @@ BUILD_MARTS_SQL = (
         for name, sql, _ in _LISTING_PARTS + [("dmart_children_pct_by_race", MART_CHILDREN_PCT_BY_RACE_SQL, "")]
     )
 )
+
+# The Gini coefficient from sorted places: sum of (2 i - n - 1) x_i over n times the sum of x.
+INCOME_INEQUALITY_SQL = ENRICHED_CTE + """,
+placed AS (
+  SELECT race, income, row_number() OVER (PARTITION BY race ORDER BY income) AS i, count(*) OVER (PARTITION BY race) AS n
+  FROM enriched WHERE paid_worker
+)
+SELECT race, count(*) AS paid_workers,
+  round(round(sum((2 * i - n - 1) * income) / (any_value(n) * sum(income)), 9), 4) AS gini,
+  round(round(sum(CASE WHEN i > n - (n + 9) // 10 THEN income ELSE 0 END) / sum(income), 9), 4) AS top_tenth_share
+FROM placed GROUP BY race
+"""
