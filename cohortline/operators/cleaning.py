@@ -29,9 +29,6 @@ BIRTH_QUARTERS = {
     "oct thru dec": "q4",
 }
 
-# Ages are stored as integers in the fact table; a number beyond their range is no age.
-LARGEST_AGE = 2**31
-
 # Type rules a raw row must pass, in reporting order.
 TYPE_RULES = ["missing_age", "bad_age", "bad_income", "bad_hrs_work", "bad_time_to_work"]
 
@@ -44,7 +41,7 @@ def type_rule_checks() -> list[tuple[str, Column, Column]]:
     age = F.col("age")
     checks = [
         ("missing_age", is_missing(age), F.lit(None).cast("string")),
-        ("bad_age", ~is_missing(age) & ~F.coalesce(F.abs(parse_number(age)) < LARGEST_AGE, F.lit(False)), age),
+        ("bad_age", ~is_missing(age) & truncate_to_long(parse_number(age)).isNull(), age),
     ]
     for measure in MEASURE_COLUMNS:
         checks.append((f"bad_{measure}", is_bad_number(F.col(measure)), F.col(measure)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortline.functions.digest import is_double, row_digest
+from cohortline.functions.folding import folded as folded_text
 from cohortline.functions.missing import is_token
 
 
@@ -54,7 +55,7 @@ def category_variants(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("column_name", "value_text")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    folded = counts.withColumn("folded", F.lower(F.regexp_replace("value_text", r"(?U)^\s+|\s+$", "")))
+    folded = counts.withColumn("folded", folded_text(F.col("value_text")))
     w = Window.partitionBy("column_name", "folded")
     return (
         folded.withColumn("_spellings", F.count(F.lit(1)).over(w))

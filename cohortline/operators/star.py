@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortline.functions.folding import folded
 from cohortline.functions.times import time_literal
-from cohortline.operators.joins import DEFAULT_BROADCAST_ROWS
+from cohortline.operators.joins import DEFAULT_BROADCAST_ROWS, join_small
 from cohortline.schema import (
     CLEAN_COLUMNS,
     DIMENSIONS,
@@ -87,13 +88,13 @@ def fact_rows(
     dimensions: Sequence[tuple[str, str]] = DIMENSIONS,
     keys_rows: int | None = None,
 ) -> DataFrame:
-    """Fact rows without id and load time: six keys, measures and flags, age as int."""
+    """Fact rows without id and load time: six keys, measures and flags, age as int (null if it does not fit)."""
     looked = lookup_dimension_keys(clean, keys, dimensions, keys_rows)
     return looked.select(
         *[F.col(fact_key_column(d)).cast("int") for d, _ in dimensions],
         "income",
         "hrs_work",
-        F.col("age").cast("int").alias("age"),
+        F.col("age").try_cast("int").alias("age"),
         "time_to_work",
         "citizen",
         "married",
@@ -161,8 +162,9 @@ def check_foreign_keys(
 
 
 def restore_from_star(fact: DataFrame, keys: DataFrame, dimensions: Sequence[tuple[str, str]] = DIMENSIONS,
-                      keys_rows: int | None = None, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join fact rows back to their dimensions: the 13 survey columns, age as bigint."""
+                      keys_rows: int | None = None, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                      keep: Sequence[str] = ()) -> DataFrame:
+    """Join fact rows back to their dimensions: the ``keep`` columns and the 13 survey columns, age as bigint."""
     rows = keys.count() if keys_rows is None else keys_rows
     out = fact
     for dimension, column in dimensions:
@@ -172,7 +174,7 @@ def restore_from_star(fact: DataFrame, keys: DataFrame, dimensions: Sequence[tup
         if rows <= max_broadcast_rows:
             dim = F.broadcast(dim)
         out = out.join(dim, out[fact_key_column(dimension)] == dim[f"_id_{dimension}"], "left")
-    return out.withColumn("age", F.col("age").cast("bigint")).select(*CLEAN_COLUMNS)
+    return out.withColumn("age", F.col("age").cast("bigint")).select(*keep, *CLEAN_COLUMNS)
 
 
 def new_registry_rows(registry: DataFrame, values: DataFrame, run_time) -> DataFrame:
@@ -196,3 +198,47 @@ def dimension_upsert(registry: DataFrame, values: DataFrame, run_time) -> DataFr
     """An existing key registry, every row as it is, with the rows of new category values added."""
     kept = registry.select("dimension", F.col("id").cast("bigint"), "value_text", F.col("created_at").cast("timestamp_ntz"))
     return kept.unionByName(new_registry_rows(registry, values, run_time))
+
+
+def retired_keys(registry: DataFrame) -> DataFrame:
+    """Registry entries that spell another entry's value: dimension, id, value_text, surviving_id.
+
+    Texts of one dimension that agree without surrounding white space and in
+    lower case mean the same value; the smallest id among them survives.
+    Accents and inner spaces still count.
+    """
+    entries = registry.select("dimension", "id", "value_text", folded(F.col("value_text")).alias("_folded")).distinct()
+    spellings = Window.partitionBy("dimension", "_folded")
+    surviving = entries.withColumn("surviving_id", F.min("id").over(spellings))
+    return surviving.where(F.col("id") != F.col("surviving_id")).drop("_folded")
+
+
+def without_retired(registry: DataFrame, retired: DataFrame) -> DataFrame:
+    """The registry's surviving entries."""
+    return registry.join(retired.select("dimension", "id"), ["dimension", "id"], "left_anti")
+
+
+def point_to_survivors(
+    facts: DataFrame, retired: DataFrame, dimensions: Sequence[tuple[str, str]] = DIMENSIONS
+) -> DataFrame:
+    """Fact rows with each retired dimension key replaced by the surviving one."""
+    n_retired = retired.count()
+    for dimension, _ in dimensions:
+        key = fact_key_column(dimension)
+        moved = retired.where(F.col("dimension") == dimension).select(F.col("id").alias("_retired"), "surviving_id")
+        facts = join_small(facts, moved, F.col(key) == F.col("_retired"), small_rows=n_retired)
+        survivor = F.coalesce(F.col("surviving_id"), F.col(key)).cast(facts.schema[key].dataType)
+        facts = facts.withColumn(key, survivor).drop("_retired", "surviving_id")
+    return facts
+
+
+def text_keys(registry: DataFrame, retired: DataFrame | None = None) -> DataFrame:
+    """The key of each category text: (dimension, id, value_text).
+
+    A text registered twice keeps its first key, so no fact row is doubled. The
+    texts of retired entries lead to the surviving keys.
+    """
+    texts = registry.select("dimension", "id", "value_text")
+    if retired is not None:
+        texts = texts.unionByName(retired.select("dimension", F.col("surviving_id").alias("id"), "value_text"))
+    return texts.groupBy("dimension", "value_text").agg(F.min("id").alias("id"))

@@ -7,7 +7,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.functions.times import time_literal
 from cohortline.operators import star
 from cohortline.operators.joins import materialize
 from cohortline.operators.keys import POSITION_COLUMNS, with_positions, with_sequential_ids
@@ -63,7 +62,7 @@ def build_star(clean: DataFrame, warehouse: Warehouse | None, run_time) -> StarR
 
     facts = looked.select(
         *[F.col(fact_key_column(d)).cast("int") for d, _ in DIMENSIONS],
-        "income", "hrs_work", F.col("age").cast("int").alias("age"),
+        "income", "hrs_work", F.col("age").try_cast("int").alias("age"),
         "time_to_work", "citizen", "married", "disability", *POSITION_COLUMNS,
     )
     fact = star.stamp_load_time(with_sequential_ids(facts), run_time)
@@ -221,41 +220,53 @@ GROUP BY v.dimension, v.value_text
 """
 
 
-def append_keyed(
-    warehouse: Warehouse, df: DataFrame, table: str, key: str = "id", top: int | None = None
-) -> int:
-    """Append rows to a table whose key and load time the store assigns; rows appended.
+def load_star(clean: DataFrame, store: Warehouse) -> DataFrame:
+    """Append clean rows to a star schema whose store assigns keys and load times; the dimension keys.
 
-    A database assigns both itself (identity key, time default), so the
-    columns are simply left out. A Parquet store has no such defaults; the
-    key is then the table's largest key plus a sequence 1..n (assigned
-    without a single-task sort) and the time is the append's own. Pass
-    ``top``, the largest key already in the table, when the caller tracks
-    it, to skip reading the key column.
+    Category texts the store lacks are appended first. Their keys are only
+    known once the store has them, so all dimensions are read back before the
+    fact rows are looked up and appended.
     """
-    if warehouse.jdbc_url:
-        return warehouse.write(df, table, mode="append")
-    spark = df.sparkSession
-    if top is None:
-        top = 0
-        if warehouse.exists(spark, table):
-            top = warehouse.read(spark, table).agg(F.max(key)).first()[0] or 0
-    keyed = with_sequential_ids(df, key, start=top + 1)
-    stamped = keyed.withColumn("created_at", time_literal(now()))
-    return warehouse.write(stamped, table, mode="append")
+    spark = clean.sparkSession
+    values = materialize(star.dimension_values(clean))
+    for dimension, _ in DIMENSIONS:
+        table, text = dimension_table(dimension), dimension_text_column(dimension)
+        new = values.where(F.col("dimension") == dimension).select(F.col("value_text").alias(text))
+        if store.exists(spark, table):
+            new = new.join(store.read(spark, table).select(text), text, "left_anti")
+        store.append_keyed(new, table)
+    keys = materialize(star.text_keys(read_dimensions(spark, store)))
+    store.append_keyed(star.fact_rows(clean, keys), FACT_TABLE)
+    return keys
 
 
 def database_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dimensions, then fact rows appended to a store that assigns key and load time; read back."""
-    clean = clean_table(spark, data_dir, durable=True)
-    keys = materialize(star.dimension_keys(star.dimension_values(clean)))
     warehouse = Warehouse(root=run_folder(spark, "append"))
-    for dimension, _ in DIMENSIONS:
-        append_keyed(warehouse, star.dimension_table(keys, dimension).drop("id"), dimension_table(dimension))
-    append_keyed(warehouse, star.fact_rows(clean, keys), FACT_TABLE)
+    load_star(clean_table(spark, data_dir, durable=True), warehouse)
     return warehouse.read(spark, FACT_TABLE).select(*FACT_SCHEMA.fieldNames())
 
 
+def merge_dimension_variants(spark: SparkSession, data_dir: str, run_time=None) -> DataFrame:
+    """Fact rows after registry entries that spell one value differently are merged; both tables are written.
+
+    ``dimension_registry`` keeps the surviving entries, ``retired_keys`` names
+    the surviving id of every retired one.
+    """
+    clean = clean_table(spark, data_dir, durable=True)
+    delivered = load(spark, data_dir, "dimension_registry")
+    registry = materialize(star.dimension_upsert(delivered, star.dimension_values(clean), run_time or now()))
+    facts = star.lookup_dimension_keys(clean, materialize(star.text_keys(registry)))
+    warehouse = Warehouse(root=published_folder(spark, data_dir))
+    warehouse.write(star.retired_keys(registry), "retired_keys")
+    retired = warehouse.read(spark, "retired_keys")
+    warehouse.write(star.without_retired(registry, retired), "dimension_registry")
+    keys = [fact_key_column(d) for d, _ in DIMENSIONS]
+    return star.point_to_survivors(facts.select(*keys, *star.FACT_MEASURES), retired).select(
+        *keys, "income", "hrs_work", "age", "time_to_work", "citizen", "married", "disability"
+    )
+
+
 def database_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The income mart written twice in replace mode and read back: its rows once."""
     from cohortline.plans.marts import mart_income_avg as income_mart
@@ -265,3 +276,28 @@ def database_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.write(mart, "dmart_income_avg", mode="overwrite")
     warehouse.write(mart, "dmart_income_avg", mode="overwrite")
     return warehouse.read(spark, "dmart_income_avg")
+
+
+_MERGE_CTE = CLEANED_ROWS_CTE + f""",
+dim_texts AS (SELECT DISTINCT dimension, value_text FROM ({_DIM_UNION})),
+added AS (
+  SELECT dimension, value_text, row_number() OVER (PARTITION BY dimension ORDER BY value_text)
+    + coalesce((SELECT max(id) FROM dimension_registry r WHERE r.dimension = t.dimension), 0) AS id
+  FROM dim_texts t WHERE NOT EXISTS (
+    SELECT 1 FROM dimension_registry r WHERE r.dimension = t.dimension AND r.value_text = t.value_text)
+),
+entries AS (
+  SELECT dimension, value_text, id FROM dimension_registry UNION ALL SELECT dimension, value_text, id FROM added
+),
+survivors AS (
+  SELECT DISTINCT dimension, value_text, min(id) OVER (
+    PARTITION BY dimension, lower(regexp_replace(value_text, '^\\s+|\\s+$', '', 'g'))) AS id
+  FROM entries
+)
+"""
+MERGE_DIMENSION_VARIANTS_SQL = _MERGE_CTE + (
+    "SELECT "
+    + ", ".join(f"k_{d}.id AS {fact_key_column(d)}" for d, _ in DIMENSIONS)
+    + ", income, hrs_work, age, time_to_work, citizen, married, disability "
+    + f"FROM clean {_JOINS.replace('dim_keys', 'survivors')}"
+)

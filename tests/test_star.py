@@ -1,5 +1,6 @@
 """Dimension keys, sequential fact ids, round trip and integrity checks."""
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from cohortline.operators import star
 from cohortline.operators.keys import with_sequential_ids
-from cohortline.plans.common import clean_table
-from cohortline.plans.star import IntegrityError, build_star, read_dimensions
+from cohortline.plans.common import clean_rows, clean_table
+from cohortline.plans.star import IntegrityError, build_star, load_star, read_dimensions
 from cohortline.sources.tables import Warehouse
+from survey_frames import raw_frame
 
 RUN_TIME = datetime(2031, 4, 1, 12, 0, 0)
 
@@ -89,15 +91,59 @@ def test_upsert_keeps_registry_and_adds_new_values(spark):
 
 
 def test_appending_twice_doubles_rows_with_distinct_keys(spark, clean, scratch):
-    from cohortline.plans.star import append_keyed
-
     keys = star.dimension_keys(star.dimension_values(clean))
     facts = star.fact_rows(clean, keys)
     warehouse = Warehouse(root=scratch)
-    n = append_keyed(warehouse, facts, "fact_population")
-    append_keyed(warehouse, facts, "fact_population")
+    n = warehouse.append_keyed(facts, "fact_population")
+    warehouse.append_keyed(facts, "fact_population")
     table = warehouse.read(spark, "fact_population")
     assert table.count() == 2 * n == 2 * clean.count()
     assert table.select("id").distinct().count() == 2 * n
     assert table.where(F.col("created_at").isNull() | F.col("id").isNull()).count() == 0
     assert table.drop("id", "created_at").exceptAll(facts.unionAll(facts)).count() == 0
+
+
+def test_spellings_of_one_value_are_merged(spark):
+    entries = [("race", 5, "White "), ("race", 2, "white"), ("race", 7, "WHITE"), ("race", 3, "black"), ("lang", 5, "white"),
+               ("lang", 1, "español"), ("lang", 2, "espanol"), ("lang", 3, "ESPAÑOL "), ("race", 7, "WHITE")]
+    registry = spark.createDataFrame(entries, "dimension string, id bigint, value_text string")
+    retired = star.retired_keys(registry)
+    assert sorted(tuple(r) for r in retired.collect()) == [
+        ("lang", 3, "ESPAÑOL ", 1), ("race", 5, "White ", 2), ("race", 7, "WHITE", 2)]
+    kept = star.without_retired(registry, retired)
+    assert {(r.dimension, r.id) for r in kept.collect()} == {("race", 2), ("race", 3), ("lang", 5), ("lang", 1), ("lang", 2)}
+    assert star.retired_keys(kept).isEmpty()
+    facts = spark.createDataFrame([(7, 3), (3, 5), (None, 2)], "race_id int, lang_id bigint")
+    moved = star.point_to_survivors(facts, retired, [("race", "race"), ("lang", "lang")])
+    assert moved.schema == facts.schema
+    assert Counter(map(tuple, moved.collect())) == Counter([(2, 1), (3, 5), (None, 2)])
+    # A later load still finds the retired spellings.
+    keys = {(r.dimension, r.value_text): r.id for r in star.text_keys(kept, retired).collect()}
+    assert keys["race", "WHITE"] == 2 and keys["lang", "ESPAÑOL "] == 1 and keys["race", "black"] == 3
+
+
+def test_facts_use_the_keys_that_the_store_chose(spark, clean, scratch):
+    class Backwards(Warehouse):
+        """Gives ids that fall from 9000 in steps of 3."""
+
+        def append_keyed(self, df, name):
+            used = self.read(spark, name).count() if self.exists(spark, name) else 0
+            ids = with_sequential_ids(df).withColumn("id", 9000 - 3 * (F.col("id") + used))
+            return self.write(ids, name, mode="append")
+
+    store = Backwards(root=scratch)
+    for loads in (1, 2):
+        keys = load_star(clean, store)
+        restored = star.restore_from_star(store.read(spark, "fact_population"), keys)
+        expected = clean if loads == 1 else clean.unionAll(clean)
+        assert restored.exceptAll(expected).isEmpty() and expected.exceptAll(restored).isEmpty()
+        texts = store.read(spark, "dim_race")
+        assert texts.count() == clean.select("race").dropna().distinct().count() and texts.agg(F.max("id")).first()[0] == 8997
+
+
+def test_an_age_beyond_the_fact_table_is_no_reason_for_quarantine(spark):
+    ages = ["3000000000", "1e30", "40"]
+    clean = clean_rows(raw_frame(spark, [(a, "white") for a in ages], ["age", "race"]))
+    assert sorted(r.age for r in clean.collect()) == [40, 3_000_000_000]
+    keys = star.dimension_keys(star.dimension_values(clean))
+    assert {r.age for r in star.fact_rows(clean, keys).collect()} == {40, None}
