@@ -30,6 +30,8 @@ from cohortline.session import run_folder
 
 # Ids per block, about; a longer document has a block of its own.
 BLOCK_IDS = 1 << 16
+# Widths at which fields are plain little-endian integers.
+WHOLE_BYTES = (8, 16, 32)
 _BLOCKS = "shard int, first_id bigint, doc_ids array<bigint>, ends array<bigint>, bits int, packed binary"
 _DOCUMENTS = "shard int, first_id bigint, doc_id bigint, n_tokens bigint, ids binary"
 
@@ -41,12 +43,16 @@ def bits_for(vocabulary_size: int) -> int:
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
     """Ids as consecutive fields of ``bits`` bits, lowest bit first."""
+    if bits in WHOLE_BYTES:
+        return ids.astype(f"<u{bits // 8}").tobytes()
     columns = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
     return np.packbits(columns[:, :bits], bitorder="little").tobytes()
 
 
 def unpack_ids(packed: bytes, bits: int, start: int, count: int) -> np.ndarray:
     """``count`` ids from the ``start``-th on, as unsigned 32-bit integers."""
+    if bits in WHOLE_BYTES:
+        return np.frombuffer(packed, f"<u{bits // 8}", count, start * bits // 8).astype("<u4")
     first, last = start * bits, (start + count) * bits
     window = np.frombuffer(packed, dtype=np.uint8)[first // 8 : -(-last // 8)]
     fields = np.unpackbits(window, bitorder="little")[first % 8 : first % 8 + count * bits].reshape(count, bits)
