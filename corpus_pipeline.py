@@ -2,8 +2,9 @@
 
 Each stage takes the session, the documents its predecessor kept and the data
 folder, and returns documents with the same columns; the last one writes the
-token file and returns its index. Every stage's result is written before the
-next one reads it, so a stopped run can go on from the last finished stage.
+token file and returns its index. Every stage's result is released before the
+next one reads it. A stopped run that is started again with the same folder
+goes on after the last finished stage.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from cohortline.llm.near_duplicates import keep_one_of_each_group
 from cohortline.llm.quality import judge_quality
 from cohortline.llm.text import unpacked
 from cohortline.llm.token_files import token_index
-from cohortline.operators.joins import materialize
 from cohortline.plans.common import load
+from cohortline.session import run_folder
+from cohortline.sources.releases import Releases
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,9 +57,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the table ``documents``."""
+def run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """All stages over the table ``documents``; ``folder`` keeps their results, by default a new one."""
+    finished = Releases(spark, folder or run_folder(spark, "corpus"))
     docs = load(spark, data_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, data_dir))
-    return STAGES[-1][1](spark, docs, data_dir)
+    for name, stage in STAGES:
+        if name not in finished.tables():
+            path = f"{finished.new_folder()}/{name}"
+            stage(spark, docs, data_dir).write.parquet(path)
+            finished.publish({name: path}, keep_others=True)
+        docs = finished.read(name)
+    return docs
