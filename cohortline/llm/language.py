@@ -118,12 +118,13 @@ def train_language_model(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXT
 
     At most about ``max_texts`` texts are used, drawn by a hash of their ``key``
     and spread evenly over the languages. Only their vectors, of fixed size,
-    leave the tasks.
+    leave the tasks. Without any such row the model knows no language, and
+    every text is ``und`` with score 0.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().orderBy("lang").collect()}
     if not sizes:
-        raise ValueError("there is no labelled text to learn from")
+        return LanguageModel([UNKNOWN], np.zeros((1, DIMENSIONS), np.float32), np.ones(DIMENSIONS, np.float32))
     share = max_texts / len(sizes)
     limits = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(min(1.0, share / n) * (1 << 30)))])
     drawn = usable.where(F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < limits[F.col("lang")])
