@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.functions.folding import folded
 from cohortline.functions.rounding import round_half_up
 from cohortline.functions.scores import commute_stress, employment_stress
 from cohortline.schema import COHORT
@@ -71,6 +72,42 @@ def mart_children_pct_by_race(enriched: DataFrame) -> DataFrame:
     return grouped_share(enriched, "race", F.col("age_group") == "child", "child_percentage")
 
 
+def comparable_pay_gap(enriched: DataFrame) -> DataFrame:
+    """Per education level, by how many percent paid women earn less than men, overall and than comparable men.
+
+    A man is comparable to a woman if education, race, age group and hours are
+    equal. Rows are added up per such cell in one grouped pass; a woman's
+    comparable men then stand beside her as their cell's mean, so nobody is
+    joined with anybody. Spellings of 'female' and 'male' that differ in case
+    or surrounding space count; other genders do not take part.
+    """
+    gender = folded(F.col("gender"))
+    workers = paid_workers(enriched).withColumn("_woman", gender == "female").where(gender.isin("female", "male"))
+    sums = []
+    for name, test in (("women", F.col("_woman")), ("men", ~F.col("_woman"))):
+        sums += [F.count_if(test).alias(name), F.sum(F.when(test, F.col("income"))).alias(f"{name}_income")]
+    cells = workers.groupBy("edu", "race", "age_group", "hrs_work").agg(*sums)
+    matched = (F.col("women") > 0) & (F.col("men") > 0)
+    totals = cells.groupBy("edu").agg(
+        F.sum("women").alias("women"),
+        F.sum("men").alias("men"),
+        F.coalesce(F.sum(F.when(matched, F.col("women"))), F.lit(0)).alias("matched_women"),
+        F.sum("women_income").alias("_women_income"),
+        F.sum("men_income").alias("_men_income"),
+        F.sum(F.when(matched, F.col("women_income"))).alias("_matched_income"),
+        F.sum(F.when(matched, F.col("women") * F.try_divide("men_income", "men"))).alias("_comparable_income"),
+    )
+    women, men = F.try_divide("_women_income", "women"), F.try_divide("_men_income", "men")
+    return totals.select(
+        "edu", "women", "men", "matched_women",
+        round_half_up(100 * (men - women) / men, 2).alias("raw_gap"),
+        # Both means are over the matched women, whose number cancels out.
+        round_half_up(100 * (F.col("_comparable_income") - F.col("_matched_income")) / F.col("_comparable_income"), 2).alias(
+            "comparable_gap"
+        ),
+    )
+
+
 # Published order of each mart: (metric column, ascending?).
 MART_ORDER = {
     "dmart_income_avg": ("average_income", True),

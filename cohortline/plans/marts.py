@@ -74,6 +74,11 @@ def income_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
     return inequality(workers, "race", "income", rows="paid_workers")
 
 
+def comparable_pay_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much less women earn than men, and than men of the same education, race, age group and hours."""
+    return mart_ops.comparable_pay_gap(enrich.population_banded(clean_table(spark, data_dir)))
+
+
 def cohort_totals(enriched: DataFrame) -> DataFrame:
     """Counts and sums behind the five marts, one row per cohort, in one grouped pass.
 
@@ -272,3 +277,26 @@ SELECT race, count(*) AS paid_workers,
   round(round(sum(CASE WHEN i > n - (n + 9) // 10 THEN income ELSE 0 END) / sum(income), 9), 4) AS top_tenth_share
 FROM placed GROUP BY race
 """
+
+COMPARABLE_PAY_GAP_SQL = ENRICHED_CTE + """,
+people AS (
+  SELECT *, lower(regexp_replace(gender, '^\\s+|\\s+$', '', 'g')) AS g FROM enriched WHERE paid_worker
+),
+comparable AS (
+  SELECT w.edu, w.income, avg(m.income) AS men_income
+  FROM (SELECT *, row_number() OVER () AS i FROM people WHERE g = 'female') w
+  JOIN people m ON m.g = 'male' AND m.hrs_work = w.hrs_work AND m.edu IS NOT DISTINCT FROM w.edu
+    AND m.race IS NOT DISTINCT FROM w.race AND m.age_group IS NOT DISTINCT FROM w.age_group
+  GROUP BY w.i, w.edu, w.income
+),
+matched AS (SELECT edu, count(*) AS n, avg(income) AS women, avg(men_income) AS men FROM comparable GROUP BY edu),
+whole AS (
+  SELECT edu, count(*) FILTER (g = 'female') AS women, count(*) FILTER (g = 'male') AS men,
+    avg(income) FILTER (g = 'female') AS w, avg(income) FILTER (g = 'male') AS m
+  FROM people WHERE g IN ('female', 'male') GROUP BY edu
+)
+SELECT whole.edu, whole.women, whole.men, coalesce(n, 0) AS matched_women,
+  round(round(100 * (m - w) / m, 9), 2) AS raw_gap,
+  round(round(100 * (matched.men - matched.women) / matched.men, 9), 2) AS comparable_gap
+FROM whole LEFT JOIN matched ON whole.edu IS NOT DISTINCT FROM matched.edu
+"""
