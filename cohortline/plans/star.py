@@ -234,7 +234,8 @@ def load_star(clean: DataFrame, store: Warehouse) -> DataFrame:
         new = values.where(F.col("dimension") == dimension).select(F.col("value_text").alias(text))
         if store.exists(spark, table):
             new = new.join(store.read(spark, table).select(text), text, "left_anti")
-        store.append_keyed(new, table)
+        # A store that numbers rows as they come then gives keys in the order of the texts.
+        store.append_keyed(new.orderBy(text), table)
     keys = materialize(star.text_keys(read_dimensions(spark, store)))
     store.append_keyed(star.fact_rows(clean, keys), FACT_TABLE)
     return keys
