@@ -54,7 +54,7 @@ def percent_rank_by_histogram(
     Nulls count as smaller than any number and equal to each other; a one-row
     partition gets 0. The rows are first counted per distinct (partition,
     value) with map-side partial counts, so a key holding a third of all rows
-    costs nothing extra. The counts are checkpointed. With at most
+    costs nothing extra. Counts and ranks are checkpointed. With at most
     ``max_broadcast_rows`` of them, their ranks are broadcast to the rows.
     A measure with more distinct values is ranked range by range instead and
     joined by shuffle (with adaptive skew splitting).
@@ -73,7 +73,7 @@ def percent_rank_by_histogram(
     ranked = ranked.join(sizes, _same(partition, "_n_"))
     rank = F.when(F.col("_n") > 1, F.col("_smaller") / (F.col("_n") - 1)).otherwise(F.lit(0.0))
     keys = [*partition, order]
-    ranks = ranked.select(*[F.col(k).alias(f"_h_{k}") for k in keys], rank.alias("_rank"))
+    ranks = materialize(ranked.select(*[F.col(k).alias(f"_h_{k}") for k in keys], rank.alias("_rank")))
     value = F.col("_rank")
     joined = df.join(F.broadcast(ranks) if few else ranks, _same(keys, "_h_"), "inner")
     return joined.withColumn(out, value if places is None else round_half_up(value, places)).drop(
