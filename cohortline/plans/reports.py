@@ -121,7 +121,7 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_announcement(spark: SparkSession, data_dir: str, rows: DataFrame, column: str) -> DataFrame:
+def with_announcement(spark: SparkSession, data_dir: str, rows: DataFrame, column: str) -> DataFrame:
     """Rows with one column of their source file's earliest announcement; null if it has none."""
     files = earliest_announcements(load(spark, data_dir, "source_manifest"))
     return join_small(rows, materialize(files.select(F.col("file_name").alias("source_file"), column)), "source_file")
@@ -132,7 +132,7 @@ def quarantine_reasons_by_office(spark: SparkSession, data_dir: str) -> DataFram
     violations = cleaning.type_rule_violations(survey_rows(spark, data_dir))
     # Counted per file first, so that only those few rows are joined with the offices.
     per_file = violations.groupBy("source_file", "rule").agg(F.count(F.lit(1)).alias("rows"))
-    return _with_announcement(spark, data_dir, per_file, "origin").groupBy("origin", "rule").agg(F.sum("rows").alias("rows"))
+    return with_announcement(spark, data_dir, per_file, "origin").groupBy("origin", "rule").agg(F.sum("rows").alias("rows"))
 
 
 def cohort_income_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def cohort_income_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows of unannounced files form a batch of their own with a null ``batch_id``.
     """
-    tagged = _with_announcement(spark, data_dir, survey_rows(spark, data_dir), "batch_id")
+    tagged = with_announcement(spark, data_dir, survey_rows(spark, data_dir), "batch_id")
     compared = ["batch_id", *CLEAN_COLUMNS, "interview_note"]
     cleaned = cleaning.clean_chain(tagged.where(cleaning.passes_type_rules())).select(*compared)
     workers = paid_workers(population_banded(dedup_employed(cleaned, compared)))
@@ -232,13 +232,13 @@ SELECT source_file, rule, count(*) AS "rows", min(value) AS example FROM (
 ) GROUP BY source_file, rule
 """
 
-_ANNOUNCED_CTE = """,
+ANNOUNCED_CTE = """,
 announced AS (
   SELECT file_name, batch_id, origin FROM source_manifest
   QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY landed_at, batch_id, origin) = 1
 )
 """
-QUARANTINE_REASONS_BY_OFFICE_SQL = CLEANED_ROWS_CTE + _ANNOUNCED_CTE + """
+QUARANTINE_REASONS_BY_OFFICE_SQL = CLEANED_ROWS_CTE + ANNOUNCED_CTE + """
 SELECT origin, rule, count(*) AS "rows" FROM (
   SELECT source_file, unnest([
     CASE WHEN missing_age THEN 'missing_age' END, CASE WHEN bad_age THEN 'bad_age' END,
@@ -248,7 +248,7 @@ SELECT origin, rule, count(*) AS "rows" FROM (
 ) LEFT JOIN announced ON source_file = file_name
 WHERE rule IS NOT NULL GROUP BY origin, rule
 """
-COHORT_INCOME_BY_BATCH_SQL = CLEANED_ROWS_CTE + _ANNOUNCED_CTE + """
+COHORT_INCOME_BY_BATCH_SQL = CLEANED_ROWS_CTE + ANNOUNCED_CTE + """
 SELECT batch_id, gender, edu, race,
   CASE WHEN age < 16 THEN 'child' WHEN age < 18 THEN 'adolescent' WHEN age < 30 THEN 'young_adult'
        WHEN age < 65 THEN 'adult' ELSE 'senior' END AS age_group,
