@@ -87,8 +87,12 @@ def fact_rows(
     keys: DataFrame,
     dimensions: Sequence[tuple[str, str]] = DIMENSIONS,
     keys_rows: int | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Fact rows without id and load time: six keys, measures and flags, age as int (null if it does not fit)."""
+    """Fact rows without id and load time: six keys, measures and flags, age as int (null if it does not fit).
+
+    Columns named in ``keep`` go along unchanged.
+    """
     looked = lookup_dimension_keys(clean, keys, dimensions, keys_rows)
     return looked.select(
         *[F.col(fact_key_column(d)).cast("int") for d, _ in dimensions],
@@ -99,6 +103,7 @@ def fact_rows(
         "citizen",
         "married",
         "disability",
+        *keep,
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,7 +81,7 @@ def comparable_pay_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart_ops.comparable_pay_gap(enrich.population_banded(clean_table(spark, data_dir)))
 
 
-def cohort_totals(enriched: DataFrame) -> DataFrame:
+def cohort_totals(enriched: DataFrame, keys: Sequence[str] = COHORT) -> DataFrame:
     """Counts and sums behind the five marts, one row per cohort, in one grouped pass.
 
     Totals of separate sets of rows can be added up (``add_totals``), so marts
@@ -87,7 +89,7 @@ def cohort_totals(enriched: DataFrame) -> DataFrame:
     """
     pw = F.col("paid_worker")
     pc = pw & (F.col("time_to_work") > 0)
-    return enriched.groupBy(*COHORT).agg(
+    return enriched.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("respondents"),
         F.count_if(F.col("age_group") == "child").alias("children"),
         F.count_if(pw).alias("paid_workers"),
