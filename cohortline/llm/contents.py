@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortline.operators.joins import materialize
+
 
 def content_digest(text: Column) -> Column:
     """SHA-256 of a text's UTF-8 bytes; a null text counts as empty."""
@@ -26,6 +28,16 @@ def distinct_contents(texts: DataFrame) -> DataFrame:
     return texts.select(content_digest(F.col("text")).alias("digest"), text.alias("text")).dropDuplicates(["digest"])
 
 
+def with_outcomes(docs: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each row of ``docs`` with what is known of its content, by the column ``digest`` of both.
+
+    One text may make up a third of all rows. The outcomes are stored before the
+    join, so both sides come straight from a shuffle; only then does adaptive
+    execution split a partition that such a text has filled.
+    """
+    return docs.join(materialize(outcomes), "digest").drop("digest")
+
+
 def open_store(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The store's rows; a store that does not exist yet is created empty."""
     empty = spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*")

@@ -11,7 +11,9 @@ differ, so a fingerprint within the radius agrees with the window's in one block
 at least, and looking up every block misses none. The radius is wide enough for
 passages at the similarity bound. Items found are then compared with the window
 exactly, by the weighted Jaccard similarity of their shingles, each weighing as
-often as it occurs.
+often as it occurs. Only items as long as the window are looked up, so a match
+never depends on the other items. An item of fewer than five words is one
+shingle of its own length, and is found wherever these words stand in a row.
 
 Benchmark items are few and short. They are collected within a stated bound and
 sent to the tasks; documents are read once and never shuffled. A benchmark beyond
@@ -39,8 +41,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # At similarity 0.8, about 10 of 64 bits differ, with a deviation of 3.
 RADIUS = 19
-# Bytes of benchmark text sent to a task at once; a larger benchmark is checked in parts.
-MAX_BENCHMARK_BYTES = 64 << 20
+# Bytes of benchmark text sent to a task at once; a larger benchmark is checked in parts. The index takes about 50 times
+# as much memory as the text.
+MAX_BENCHMARK_BYTES = 4 << 20
 
 MATCHES = "doc_id bigint, item_id bigint, start_word bigint, n_words bigint, similarity double"
 
@@ -82,47 +85,52 @@ class BenchmarkIndex:
     radius: int = RADIUS
     items: list[tuple[int | None, int, Counter]] = field(default_factory=list)
     fingerprints: list[int] = field(default_factory=list)
-    lengths_by_shingle: dict[int, set[int]] = field(default_factory=lambda: defaultdict(set))
-    blocks: dict[tuple[int, int], list[int]] = field(default_factory=lambda: defaultdict(list))
+    # By number of words in a shingle, then by shingle: the lengths of the items that have it.
+    lengths: dict[int, dict[int, set[int]]] = field(default_factory=dict)
+    blocks: dict[tuple[int, int, int], list[int]] = field(default_factory=lambda: defaultdict(list))
 
     def __post_init__(self) -> None:
         edges = np.linspace(0, 64, self.radius + 2).round().astype(int).tolist()
         self._fields = [(lo, (1 << (hi - lo)) - 1) for lo, hi in zip(edges, edges[1:])]
 
-    def _names(self, fingerprint: int) -> Iterator[tuple[int, int]]:
-        return ((lo, fingerprint >> lo & mask) for lo, mask in self._fields)
+    def _names(self, fingerprint: int, length: int) -> Iterator[tuple[int, int, int]]:
+        return ((length, lo, fingerprint >> lo & mask) for lo, mask in self._fields)
 
     def add(self, item_id: int | None, text: str | None) -> None:
         """Index an item; items without words are left out."""
         words = normal_words(text)
         if not words:
             return
-        hashes = shingle_hashes(words)
+        size = min(SHINGLE_WORDS, len(words))
+        hashes = shingle_hashes(words, size)
         self.items.append((item_id, len(words), Counter(hashes.tolist())))
         self.fingerprints.append(simhash(hashes))
-        for name in self._names(self.fingerprints[-1]):
+        for name in self._names(self.fingerprints[-1], len(words)):
             self.blocks[name].append(len(self.items) - 1)
+        lengths = self.lengths.setdefault(size, {})
         for h in hashes.tolist():
-            self.lengths_by_shingle[h].add(len(words))
+            lengths.setdefault(h, set()).add(len(words))
 
-    def near(self, fingerprint: int) -> list[int]:
-        """Every item whose fingerprint differs in at most ``radius`` bits."""
-        found = {i for name in self._names(fingerprint) for i in self.blocks.get(name, ())}
+    def near(self, fingerprint: int, length: int) -> list[int]:
+        """Every item of ``length`` words whose fingerprint differs in at most ``radius`` bits."""
+        found = {i for name in self._names(fingerprint, length) for i in self.blocks.get(name, ())}
         return [i for i in found if (self.fingerprints[i] ^ fingerprint).bit_count() <= self.radius]
 
-    def known_shingles(self) -> np.ndarray:
-        return np.sort(np.fromiter(self.lengths_by_shingle, dtype=np.uint64, count=len(self.lengths_by_shingle)))
+    def known_shingles(self) -> dict[int, np.ndarray]:
+        """The items' shingles in order, by their number of words."""
+        return {size: np.sort(np.fromiter(known, dtype=np.uint64, count=len(known))) for size, known in self.lengths.items()}
 
-    def matches(self, words: int, hashes: np.ndarray, hits: np.ndarray, similarity: float) -> dict[int, tuple]:
-        """Best window per item: ``(similarity, -start, length)``, for a document given by its shingles."""
+    def matches(self, words: int, size: int, hashes: np.ndarray, hits: np.ndarray, similarity: float) -> dict[int, tuple]:
+        """Best window per item: ``(similarity, -start, length)``, for a document given by its shingles of ``size`` words."""
         best: dict[int, tuple] = {}
         windows = set()
         for at in hits.tolist():
-            for length in self.lengths_by_shingle[int(hashes[at])]:
-                windows.add((max(0, min(at, words - length)), min(length, words)))
-        for start, length in windows:
-            inside = hashes[start : start + max(1, length - SHINGLE_WORDS + 1)]
-            near = self.near(simhash(inside))
+            for length in self.lengths[size][int(hashes[at])]:
+                windows.add((max(0, min(at, words - length)), length))
+        for start, item_length in windows:
+            length = min(item_length, words)
+            inside = hashes[start : start + max(1, length - size + 1)]
+            near = self.near(simhash(inside), item_length)
             if near:
                 counts = Counter(inside.tolist())
                 for i in near:
@@ -155,12 +163,14 @@ class PassageFinder:
 
     def find(self, text: str | None) -> dict[int, tuple]:
         words = normal_words(text)
-        hashes = shingle_hashes(words)
-        if not len(hashes) or not len(self._known):
-            return {}
-        place = np.minimum(np.searchsorted(self._known, hashes), len(self._known) - 1)
-        hits = np.flatnonzero(self._known[place] == hashes)
-        return self._index.matches(len(words), hashes, hits, self._similarity) if len(hits) else {}
+        found: dict[int, tuple] = {}
+        for size, known in self._known.items():
+            hashes = shingle_hashes(words, size)
+            place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            hits = np.flatnonzero(known[place] == hashes)
+            if len(hits):
+                found |= self._index.matches(len(words), size, hashes, hits, self._similarity)
+        return found
 
 
 def _passages(docs: DataFrame, index: Broadcast[BenchmarkIndex], similarity: float) -> DataFrame:
@@ -199,7 +209,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
     ``start_word`` and ``n_words`` locate the window. Repeated documents and
     repeated items with different ids are each reported. Null and empty texts,
     of documents or items, match nothing. Items of fewer than five words are
-    compared as one shingle, with documents that are just as short.
+    found where exactly these words follow each other.
     """
     context = docs.sparkSession.sparkContext
     parts = [_passages(docs, context.broadcast(index), similarity) for index in benchmark_indexes(benchmark)]

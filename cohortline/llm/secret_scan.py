@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.llm.contents import content_digest, distinct_contents, open_store
+from cohortline.llm.contents import content_digest, distinct_contents, open_store, with_outcomes
 from cohortline.llm.text import packed
 from cohortline.plans.common import load
 from cohortline.session import run_folder
@@ -71,13 +71,18 @@ def rule_spans(text: Column, rule: SecretRule, place: int) -> Column:
     between marks are, in turn, gap, match, gap and so on; positions are sums of
     their lengths in code points. A mark already in the text is swapped for
     another control character of the same length first.
+
+    Appending to an array copies it. Pieces are therefore gone through in blocks
+    of about the square root of their number, and each block's matches are then
+    moved to where the block starts.
     """
     framed = F.regexp_replace(F.translate(text, _MARK, "\x02"), f"({rule.pattern})", f"{_MARK}$1{_MARK}")
 
     def value(match: Column) -> Column:
         return F.regexp_extract(match, rule.pattern, rule.value_group) if rule.value_group else match
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int>>").alias("found"))
+    nothing = F.array().cast("array<struct<start: int, end: int>>")
+    start = F.struct(F.lit(0).alias("at"), nothing.alias("found"))
 
     def step(state: Column, piece: Column, is_match: Column) -> Column:
         end = state["at"] + F.length(piece)
@@ -88,7 +93,23 @@ def rule_spans(text: Column, rule: SecretRule, place: int) -> Column:
         return F.struct(end.alias("at"), found.alias("found"))
 
     pieces = F.transform(F.split(framed, _MARK), lambda p, i: F.struct(p.alias("text"), (i % 2 == 1).alias("is_match")))
-    spans = F.aggregate(pieces, start, lambda s, p: step(s, p["text"], p["is_match"]), lambda s: s["found"])
+
+    def append_block(state: Column, block: Column) -> Column:
+        moved = F.transform(
+            block["found"], lambda f: F.struct((f["start"] + state["at"]).alias("start"), (f["end"] + state["at"]).alias("end"))
+        )
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["found"], moved).alias("found"))
+
+    def spans_of(pieces: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(pieces))).cast("int")
+        starts = F.sequence(F.lit(1), F.size(pieces), size)
+        blocks = F.transform(
+            starts, lambda i: F.aggregate(F.slice(pieces, i, size), start, lambda s, p: step(s, p["text"], p["is_match"]))
+        )
+        return F.aggregate(blocks, start, append_block, lambda s: s["found"])
+
+    # As an element of an array, the list of pieces is worked out once and not for every block.
+    spans = F.flatten(F.transform(F.array(pieces), spans_of))
     return F.transform(
         spans,
         lambda s: F.struct(
@@ -101,6 +122,15 @@ def rule_spans(text: Column, rule: SecretRule, place: int) -> Column:
     )
 
 
+def distinct_sorted(findings: Column) -> Column:
+    """Findings in order, each once, by comparing neighbours only."""
+    return F.flatten(
+        F.transform(
+            F.array(F.array_sort(findings)), lambda a: F.filter(a, lambda f, i: ~f.eqNullSafe(F.get(a, i - 1)))
+        )
+    )
+
+
 def scan_new_contents(texts: DataFrame, ledger: str, rules: Sequence[SecretRule] = DEFAULT_RULES) -> DataFrame:
     """Scan what the ledger lacks and append it; return ``digest, findings`` for the given rules.
 
@@ -124,7 +154,7 @@ def scan_new_contents(texts: DataFrame, ledger: str, rules: Sequence[SecretRule]
     ]
     due.select("digest", "rules", F.concat(*found).alias("findings")).write.mode("append").parquet(ledger)
     wanted = F.filter(F.flatten(F.collect_list("findings")), lambda f: F.array_contains(versions, f["rule"]))
-    return open_store(spark, ledger, LEDGER).groupBy("digest").agg(F.array_sort(F.array_distinct(wanted)).alias("findings"))
+    return open_store(spark, ledger, LEDGER).groupBy("digest").agg(distinct_sorted(wanted).alias("findings"))
 
 
 def find_secrets(files: DataFrame, ledger: str, rules: Sequence[SecretRule] = DEFAULT_RULES) -> DataFrame:
@@ -136,7 +166,7 @@ def find_secrets(files: DataFrame, ledger: str, rules: Sequence[SecretRule] = DE
     exclusive.
     """
     found = scan_new_contents(files.select("text"), ledger, rules)
-    return packed(files, digest=content_digest(F.col("text"))).join(found, "digest").drop("digest")
+    return with_outcomes(packed(files, digest=content_digest(F.col("text"))), found)
 
 
 def _joined(findings: Column) -> Column:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.llm.contents import content_digest, distinct_contents, open_store
+from cohortline.llm.contents import content_digest, distinct_contents, open_store, with_outcomes
 from cohortline.llm.encoding import encoder, tokenizer_definition
 from cohortline.llm.text import packed
 from cohortline.plans.common import load
@@ -56,7 +56,7 @@ def count_tokens(docs: DataFrame, store: str, tokenizer: bytes) -> DataFrame:
     """
     counted = count_new_texts(docs.select("text"), store, tokenizer)
     size = F.coalesce(F.octet_length(F.col("text")), F.lit(0)).cast("bigint")
-    return packed(docs, digest=content_digest(F.col("text")), n_bytes=size).join(counted, "digest").drop("digest")
+    return with_outcomes(packed(docs, digest=content_digest(F.col("text")), n_bytes=size), counted)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
