@@ -2,13 +2,16 @@
 
 import contextlib
 import io
+import os
 
 import pytest
 
 from cohortline.functions.scores import register_score_functions
 from cohortline.operators import enrich, marts, star
 from cohortline.operators.joins import materialize
-from cohortline.plans.common import clean_table
+from cohortline.plans.common import clean_table, survey_rows
+from cohortline.plans.ingest import ingest, staged_lines
+from cohortline.sources.tables import Warehouse
 
 
 def plan(df, extended: bool = False) -> str:
@@ -67,3 +70,7 @@ def test_histogram_rank_windows_only_the_rank_table(clean):
 def test_published_sort_has_a_spreading_second_key(clean):
     text = plan(marts.sort_by_income(enrich.population_banded(clean)))
     assert "xxhash64" in text and "rangepartitioning" in text
+
+
+def test_type_rules_run_in_generated_code(spark, small_dir):
+    assert "lambda" not in plan(staged_lines(survey_rows(spark, small_dir)))
