@@ -74,3 +74,9 @@ def test_published_sort_has_a_spreading_second_key(clean):
 
 def test_type_rules_run_in_generated_code(spark, small_dir):
     assert "lambda" not in plan(staged_lines(survey_rows(spark, small_dir)))
+
+
+def test_staged_rows_are_not_split_by_status(spark, small_dir, scratch):
+    """A split would sort all rows of a task in memory."""
+    ingest(survey_rows(spark, small_dir), scratch, Warehouse(root=scratch), view_name=None)
+    assert not [name for name in os.listdir(f"{scratch}/silver") if "=" in name]
