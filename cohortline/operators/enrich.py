@@ -73,12 +73,11 @@ def percent_rank_by_histogram(
     ranked = ranked.join(sizes, _same(partition, "_n_"))
     rank = F.when(F.col("_n") > 1, F.col("_smaller") / (F.col("_n") - 1)).otherwise(F.lit(0.0))
     keys = [*partition, order]
-    ranks = materialize(ranked.select(*[F.col(k).alias(f"_h_{k}") for k in keys], rank.alias("_rank")))
-    value = F.col("_rank")
+    # Rounded here, once per distinct value instead of once per row.
+    value = rank if places is None else round_half_up(rank, places)
+    ranks = materialize(ranked.select(*[F.col(k).alias(f"_h_{k}") for k in keys], value.alias("_rank")))
     joined = df.join(F.broadcast(ranks) if few else ranks, _same(keys, "_h_"), "inner")
-    return joined.withColumn(out, value if places is None else round_half_up(value, places)).drop(
-        *[f"_h_{k}" for k in keys], "_rank"
-    )
+    return joined.withColumn(out, F.col("_rank")).drop(*[f"_h_{k}" for k in keys], "_rank")
 
 
 def _same(keys: Sequence[str], prefix: str) -> Column:

@@ -124,9 +124,11 @@ def sort_by_income(enriched: DataFrame) -> DataFrame:
     A global sort range-partitions on its keys, and a range cannot split
     equal keys: if a third of the rows share one income (null, say), one
     task would sort them all. A row hash as a second key lets the sampled
-    range bounds cut through such a run; the order by income is unchanged.
+    range bounds cut through such a run. Inside a range only the income is
+    sorted by, which spares comparing whole rows wherever incomes are equal.
     """
-    return enriched.orderBy(F.desc_nulls_last("income"), F.xxhash64(*enriched.columns))
+    income = F.desc_nulls_last("income")
+    return enriched.repartitionByRange(income, F.xxhash64(*enriched.columns)).sortWithinPartitions(income)
 
 
 def sort_mart(mart: DataFrame, table: str) -> DataFrame:

@@ -72,6 +72,11 @@ def test_published_sort_has_a_spreading_second_key(clean):
     assert "xxhash64" in text and "rangepartitioning" in text
 
 
+def test_published_sort_compares_only_incomes_inside_a_range(clean):
+    sorts = [line for line in plan(marts.sort_by_income(enrich.population_banded(clean))).splitlines() if "Sort [" in line]
+    assert sorts and all("xxhash64" not in line and line.count("NULLS") == 1 for line in sorts)
+
+
 def test_type_rules_run_in_generated_code(spark, small_dir):
     assert "lambda" not in plan(staged_lines(survey_rows(spark, small_dir)))
 
