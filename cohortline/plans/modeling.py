@@ -23,6 +23,8 @@ from cohortline.plans.common import clean_table
 from cohortline.schema import CLEAN_COLUMNS
 
 SEGMENT_FEATURES = ["hrs_work", "income", "time_to_work", "age"]
+# Most rows that one task of the clustering keeps, at about 100 bytes each.
+ROWS_PER_TASK = 2_000_000
 
 
 def segment_pipeline(k: int = 6, seed: int = 7) -> Pipeline:
@@ -38,13 +40,32 @@ def segment_pipeline(k: int = 6, seed: int = 7) -> Pipeline:
     )
 
 
+def spread_rows(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``df`` in enough partitions that none has to hold many more than ``rows_per_task`` rows.
+
+    Stored columns are so small that one part of a file can hold tens of
+    millions of rows. Tables with few rows per partition stay as they are.
+    """
+    largest = df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0
+    if largest <= rows_per_task:
+        return df
+    return df.repartition(-(-df.count() // rows_per_task) * 2, F.monotonically_increasing_id())
+
+
 def assign_segments(clean: DataFrame, k: int = 6, seed: int = 7) -> tuple[DataFrame, PipelineModel]:
-    """Each clean row with its segment (0..k-1), and the fitted pipeline."""
+    """Each clean row with its segment (0..k-1), and the fitted pipeline.
+
+    The clustering goes over the rows many times and keeps their features for
+    that, so these are spread over tasks by number.
+    """
     typed = clean.withColumn("_age_d", F.col("age").cast("double"))
     features = [c if c != "age" else "_age_d" for c in SEGMENT_FEATURES]
     pipeline = segment_pipeline(k, seed)
     pipeline.getStages()[0].setInputCols(features)
-    model = pipeline.fit(typed)
+    *preparing, clustering = pipeline.getStages()
+    prepared = Pipeline(stages=preparing).fit(typed)
+    clusters = clustering.fit(spread_rows(prepared.transform(typed).select("_features")))
+    model = PipelineModel([*prepared.stages, clusters])
     scored = model.transform(typed)
     return scored.select(*CLEAN_COLUMNS, F.col("segment").cast("int").alias("segment")), model
 
