@@ -75,7 +75,7 @@ def exact_repeat_rows(raw: DataFrame, keep: Sequence[str] = ("source_file", "lin
     others = [f.name for f in raw.schema.fields if f.name not in keep]
     doubles = [f.name for f in raw.schema.fields if is_double(f)]
     return (
-        raw.select(*keep, row_digest(others, doubles).alias("_digest"))
+        raw.select(*keep, F.unhex(row_digest(others, doubles)).alias("_digest"))
         .groupBy(*keep, "_digest")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)

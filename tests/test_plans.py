@@ -9,6 +9,7 @@ import pytest
 from cohortline.functions.scores import register_score_functions
 from cohortline.operators import enrich, marts, star
 from cohortline.operators.joins import materialize
+from cohortline.operators.profiling import exact_repeat_rows
 from cohortline.plans.common import clean_table, survey_rows
 from cohortline.plans.ingest import ingest, staged_lines
 from cohortline.sources.tables import Warehouse
@@ -85,3 +86,8 @@ def test_staged_rows_are_not_split_by_status(spark, small_dir, scratch):
     """A split would sort all rows of a task in memory."""
     ingest(survey_rows(spark, small_dir), scratch, Warehouse(root=scratch), view_name=None)
     assert not [name for name in os.listdir(f"{scratch}/silver") if "=" in name]
+
+
+def test_repeated_rows_are_grouped_by_a_binary_digest(spark, small_dir):
+    """As text the digest would take twice the memory."""
+    assert "unhex(sha2" in plan(exact_repeat_rows(survey_rows(spark, small_dir)))
