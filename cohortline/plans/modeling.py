@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.operators.joins import join_small, materialize
+from cohortline.operators.running import totals_before
 from cohortline.plans.common import clean_table
 from cohortline.schema import CLEAN_COLUMNS
 
@@ -107,22 +108,33 @@ def income_cells(df: DataFrame) -> DataFrame:
     )
 
 
-def fit_income_model(clean: DataFrame, min_rows: int = 30, accuracy: int = 10000) -> IncomeModel:
+def fit_income_model(clean: DataFrame, min_rows: int = 30) -> IncomeModel:
     """Median income of reporting respondents per cell, for every cell level.
 
-    Each level is one grouped aggregate with mergeable quantile sketches, so
-    a cell holding a third of all rows costs one sketch per task; the
-    results hold one row per cell, bounded by the answer vocabularies.
+    The rows are read once, to count them per finest cell and income; all
+    levels add these counts up. A median is the smallest income that at least
+    half of the cell's respondents do not exceed. The counts are summed up
+    range by range, so neither a cell with a third of all rows nor one with
+    millions of different incomes falls to one task. The results hold one row
+    per cell, bounded by the answer vocabularies.
     """
     known = income_cells(clean).where(F.col("income").isNotNull())
+    finest = INCOME_CELLS[0]
+    counts = materialize(known.groupBy(*finest, "income").agg(F.count(F.lit(1)).alias("_rows")))
+    cells = [
+        F.struct(F.lit(i).alias("level"), *[(F.col(k) if k in keys else F.lit(None).cast("string")).alias(k) for k in finest])
+        for i, keys in enumerate(INCOME_CELLS)
+    ]
+    by_level = counts.select(F.explode(F.array(*cells)).alias("_cell"), "income", "_rows")
+    by_level = by_level.groupBy("_cell", "income").agg(F.sum("_rows").alias("_rows"))
+    ranked = materialize(totals_before(by_level, ["_cell"], "income", {"_smaller": F.col("_rows")}))
+    sizes = materialize(ranked.groupBy("_cell").agg(F.sum("_rows").alias("_size")))
+    upper = join_small(ranked, sizes, "_cell", "inner").where(2 * (F.col("_smaller") + F.col("_rows")) >= F.col("_size"))
+    medians = materialize(upper.groupBy("_cell", "_size").agg(F.min("income").alias("_median")))
     levels = []
     for i, keys in enumerate(INCOME_CELLS):
-        grouped = known.groupBy(*keys) if keys else known.groupBy()
-        cells = grouped.agg(
-            F.percentile_approx("income", 0.5, accuracy).alias(f"_median_{i}"),
-            F.count(F.lit(1)).alias(f"_rows_{i}"),
-        ).where(F.col(f"_rows_{i}") >= (min_rows if keys else 1))
-        levels.append(materialize(cells))
+        level = medians.where((F.col("_cell.level") == i) & (F.col("_size") >= (min_rows if keys else 1)))
+        levels.append(level.select(*[f"_cell.{k}" for k in keys], F.col("_median").alias(f"_median_{i}")))
     return IncomeModel(levels=levels, min_rows=min_rows)
 
 
